@@ -44,6 +44,8 @@ class ForestSettings:
     min_instances_per_node: int = 1
     feature_subset: str = "onethird"
     seed: int = 42
+    # Histogram memory per task; larger groups of nodes per pass mean fewer passes for deep trees.
+    max_memory_mb: int = 1024
 
 
 def forest(settings: ForestSettings = ForestSettings(), features_col: str = feat.FEATURES) -> RandomForestRegressor:
@@ -63,7 +65,7 @@ def forest(settings: ForestSettings = ForestSettings(), features_col: str = feat
         seed=settings.seed,
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=settings.max_memory_mb,
     )
 
 

@@ -185,3 +185,140 @@ def mean_relative_error(spark: SparkSession, base_dir: str) -> DataFrame:
 def r2_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """R² of the zipcode-mean prediction over held-out sales."""
     return r2_table(zip_mean_predictions(sales(spark, base_dir)))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
+# above return; tests compare each job with its statement.
+
+# A sale date is valid when it has the 15-character shape and names a real time.
+_DUCK_DATE_OK = (
+    "(regexp_full_match(date, '[0-9]{8}[Tt][0-9]{6}') "
+    "AND try_strptime(upper(date), '%Y%m%dT%H%M%S') IS NOT NULL)"
+)
+_DUCK_SALE_YEAR = f"(CASE WHEN {_DUCK_DATE_OK} THEN CAST(substr(date, 1, 4) AS INTEGER) END)"
+_DUCK_LABEL = "(CASE WHEN NOT isnan(price) THEN price END)"
+
+MEAN_PRICE_PER_ZIPCODE_SQL = f"""
+SELECT zipcode, count(*) AS rows, count({_DUCK_LABEL}) AS labelled, avg({_DUCK_LABEL}) AS mean_price
+FROM house_sales GROUP BY zipcode
+"""
+
+ZIPCODE_RANKS_SQL = f"""
+WITH m AS (
+  SELECT zipcode, avg({_DUCK_LABEL}) AS mean_price FROM house_sales
+  WHERE zipcode IS NOT NULL GROUP BY zipcode)
+SELECT zipcode, mean_price,
+       CAST(row_number() OVER (ORDER BY mean_price DESC NULLS LAST, zipcode) - 1 AS INTEGER) AS zipcode_price_rank
+FROM m
+"""
+
+TRAINING_RANKS_APPLIED_SQL = f"""
+WITH m AS (
+  SELECT zipcode, avg({_DUCK_LABEL}) AS mean_price FROM house_sales
+  WHERE zipcode IS NOT NULL AND id % 5 <> 0 GROUP BY zipcode),
+r AS (SELECT zipcode, CAST(row_number() OVER (ORDER BY mean_price DESC NULLS LAST, zipcode) - 1 AS INTEGER) AS rk FROM m)
+SELECT s.id, s.loaded_at, s.zipcode, r.rk AS zipcode_price_rank
+FROM house_sales s LEFT JOIN r ON s.zipcode = r.zipcode
+"""
+
+ZIP_RANK_AND_AGES_SQL = f"""
+WITH m AS (
+  SELECT zipcode, avg({_DUCK_LABEL}) AS mean_price FROM house_sales
+  WHERE zipcode IS NOT NULL GROUP BY zipcode),
+r AS (SELECT zipcode, CAST(row_number() OVER (ORDER BY mean_price DESC NULLS LAST, zipcode) - 1 AS INTEGER) AS rk FROM m)
+SELECT s.id, s.zipcode, r.rk AS zipcode_price_rank,
+       CAST({_DUCK_SALE_YEAR} - s.yr_built AS INTEGER) AS construction_age,
+       CAST({_DUCK_SALE_YEAR} - greatest(s.yr_built, nullif(s.yr_renovated, 0)) AS INTEGER) AS renovation_age
+FROM house_sales s LEFT JOIN r ON s.zipcode = r.zipcode
+"""
+
+SALE_TIMESTAMPS_SQL = f"""
+SELECT id, date, CASE WHEN {_DUCK_DATE_OK} THEN strptime(upper(date), '%Y%m%dT%H%M%S') END AS converted_date
+FROM house_sales
+"""
+
+CONSTRUCTION_AGES_SQL = f"""
+SELECT id, date, yr_built, CAST({_DUCK_SALE_YEAR} - yr_built AS INTEGER) AS construction_age FROM house_sales
+"""
+
+RENOVATION_AGES_SQL = f"""
+SELECT id, date, yr_built, yr_renovated,
+       CAST({_DUCK_SALE_YEAR} - greatest(yr_built, nullif(yr_renovated, 0)) AS INTEGER) AS renovation_age
+FROM house_sales
+"""
+
+DERIVED_DATE_COLUMNS_SQL = f"""
+SELECT id, date, CASE WHEN {_DUCK_DATE_OK} THEN strptime(upper(date), '%Y%m%dT%H%M%S') END AS converted_date,
+       CAST({_DUCK_SALE_YEAR} - yr_built AS INTEGER) AS construction_age,
+       CAST({_DUCK_SALE_YEAR} - greatest(yr_built, nullif(yr_renovated, 0)) AS INTEGER) AS renovation_age
+FROM house_sales
+"""
+
+SELECTED_SALES_COLUMNS_SQL = "SELECT id, date, price, zipcode FROM house_sales"
+
+RENOVATED_SALES_SQL = (
+    "SELECT id, date, yr_built, yr_renovated FROM house_sales WHERE yr_renovated IS NOT NULL AND yr_renovated <> 0"
+)
+
+FIRST_SALES_SQL = """
+SELECT * FROM house_sales ORDER BY id, loaded_at, date NULLS LAST, price NULLS LAST LIMIT 20
+"""
+
+SALES_SPLIT_SQL = """
+SELECT id, date, loaded_at, CASE WHEN id % 5 = 0 THEN 'holdout' ELSE 'train' END AS split FROM house_sales
+"""
+
+TRAINING_FOLDS_SQL = "SELECT id, loaded_at, CAST(id % 3 AS INTEGER) AS fold FROM house_sales WHERE id % 5 <> 0"
+
+_DUCK_PROFILE_ONE = """
+SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls,
+       {nans} AS nans, count(*) FILTER (WHERE {c} = 0) AS zeros,
+       CAST(min({v}) AS DOUBLE) AS min_value, CAST(max({v}) AS DOUBLE) AS max_value, avg({v}) AS mean_value
+FROM house_sales"""
+
+
+def _profile_sql() -> str:
+    parts = []
+    for c in [S.LABEL] + list(S.ATTRIBUTES):
+        fractional = isinstance(S.SALES_SCHEMA[c].dataType, T.DoubleType)
+        nans = f"count(*) FILTER (WHERE isnan({c}))" if fractional else "CAST(0 AS BIGINT)"
+        v = f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if fractional else c
+        parts.append(_DUCK_PROFILE_ONE.format(c=c, nans=nans, v=v))
+    return "\nUNION ALL".join(parts)
+
+
+COLUMN_PROFILES_SQL = _profile_sql()
+
+ORDINAL_LEVEL_MEANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS INTEGER) AS level, count(*) AS rows, avg({_DUCK_LABEL}) AS mean_price "
+    f"FROM house_sales GROUP BY {f}"
+    for f in S.ORDINALS
+)
+
+_DUCK_ZIP_MEAN_PREDICTIONS = f"""
+WITH m AS (
+  SELECT zipcode, avg({_DUCK_LABEL}) AS mp FROM house_sales
+  WHERE zipcode IS NOT NULL AND id % 5 <> 0 GROUP BY zipcode),
+p AS (SELECT s.id, s.price, m.mp AS prediction FROM house_sales s LEFT JOIN m ON s.zipcode = m.zipcode WHERE s.id % 5 = 0)
+"""
+
+ZIP_MEAN_RELATIVE_ERRORS_SQL = (
+    _DUCK_ZIP_MEAN_PREDICTIONS
+    + """SELECT id, price, prediction,
+  CASE WHEN price IS NOT NULL AND NOT isnan(price) AND price <> 0 AND prediction IS NOT NULL
+       THEN abs(price - prediction) / abs(price) END AS relative_error FROM p"""
+)
+
+ZIP_MEAN_MEAN_RELATIVE_ERROR_SQL = (
+    _DUCK_ZIP_MEAN_PREDICTIONS
+    + """, e AS (SELECT CASE WHEN price IS NOT NULL AND NOT isnan(price) AND price <> 0 AND prediction IS NOT NULL
+       THEN abs(price - prediction) / abs(price) END AS re FROM p)
+SELECT count(re) AS rows_used, avg(re) AS mean_relative_error FROM e"""
+)
+
+ZIP_MEAN_R2_SQL = (
+    _DUCK_ZIP_MEAN_PREDICTIONS
+    + """, u AS (SELECT price AS y, prediction FROM p WHERE price IS NOT NULL AND NOT isnan(price) AND prediction IS NOT NULL)
+SELECT count(*) AS rows_used,
+       CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - prediction) * (y - prediction)) / var_pop(y) END AS r2 FROM u"""
+)

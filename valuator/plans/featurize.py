@@ -178,3 +178,62 @@ def featurize_fit_with_rank(spark: SparkSession, base_dir: str) -> DataFrame:
         vector_to_array(feat.VECTOR).alias(feat.VECTOR),
         vector_to_array(feat.FEATURES).alias(feat.FEATURES),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the fitted
+# statistics above are; tests compare each job with its statement.
+
+_DUCK_DATE_OK = (
+    "(regexp_full_match(date, '[0-9]{8}[Tt][0-9]{6}') "
+    "AND try_strptime(upper(date), '%Y%m%dT%H%M%S') IS NOT NULL)"
+)
+_DUCK_SALE_YEAR = f"(CASE WHEN {_DUCK_DATE_OK} THEN CAST(substr(date, 1, 4) AS INTEGER) END)"
+
+
+def _duck_value(c: str) -> str:
+    if c == S.CONSTRUCTION_AGE:
+        return f"({_DUCK_SALE_YEAR} - yr_built)"
+    if c == S.RENOVATION_AGE:
+        return f"({_DUCK_SALE_YEAR} - greatest(yr_built, nullif(yr_renovated, 0)))"
+    if c in S.INT_MODEL_INPUTS:
+        return c
+    return f"(CASE WHEN NOT isnan({c}) THEN {c} END)"
+
+
+_DUCK_TRAIN = (
+    "WITH t AS (SELECT "
+    + ", ".join(f"CAST({_duck_value(c)} AS DOUBLE) AS {c}" for c in INPUTS)
+    + " FROM house_sales WHERE id % 5 <> 0),\n"
+    + "m AS (SELECT "
+    + ", ".join(
+        (f"trunc(avg({c})) AS {c}" if c in S.INT_MODEL_INPUTS else f"avg({c}) AS {c}") for c in INPUTS
+    )
+    + " FROM t),\n"
+    + "i AS (SELECT "
+    + ", ".join(f"coalesce(t.{c}, m.{c}) AS {c}" for c in INPUTS)
+    + " FROM t, m)\n"
+)
+
+TRAINING_FILL_VALUES_SQL = (
+    "WITH t AS (SELECT "
+    + ", ".join(f"CAST({_duck_value(c)} AS DOUBLE) AS {c}" for c in INPUTS)
+    + " FROM house_sales WHERE id % 5 <> 0)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {i} AS position, '{c}' AS feature, avg({c}) AS mean_value, "
+        + (f"trunc(avg({c})) AS fill_value" if c in S.INT_MODEL_INPUTS else f"avg({c}) AS fill_value")
+        + " FROM t"
+        for i, c in enumerate(INPUTS)
+    )
+)
+
+TRAINING_SCALE_SQL = _DUCK_TRAIN + "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{c}' AS feature, avg({c}) AS mean, stddev_samp({c}) AS std FROM i"
+    for i, c in enumerate(INPUTS)
+)
+
+TRAINING_CORRELATIONS_SQL = _DUCK_TRAIN + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+    f"CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 THEN corr({a}, {b}) END AS corr FROM i"
+    for a in INPUTS
+    for b in INPUTS
+)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from valuator.schema import SALES_SCHEMA
 
 from valuator.session import fresh_dir
 from valuator.sources import csv_lines, json_bodies
@@ -43,3 +46,45 @@ def json_body_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def schema_conform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded request rows aligned by name to the 21 training columns."""
     return json_bodies.conform_to_schema(json_records_scan(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the CSV
+# jobs above return; tests compare each job with its statement.
+
+_DUCK_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _duck_cell(i: int, field: T.StructField) -> str:
+    c = f"c[{i + 1}]"
+    t = f"trim({c})"
+    if isinstance(field.dataType, T.StringType):
+        return f"(CASE WHEN {c} <> '' THEN {c} END)"
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        sql_type = "BIGINT" if isinstance(field.dataType, T.LongType) else "INTEGER"
+        return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {sql_type}) END)"
+    return f"(CASE WHEN regexp_full_match({t}, '{_DUCK_DECIMAL}') OR {t} = 'NaN' THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+_DUCK_LINES = """
+WITH l AS (SELECT file_name, line_no, string_split(line, ',') AS c FROM sale_csv_lines
+           WHERE line_no > 1 AND trim(line) <> '')
+"""
+
+TYPED_CSV_ROWS_SQL = (
+    _DUCK_LINES
+    + "SELECT file_name, line_no,\n  "
+    + ",\n  ".join(f"{_duck_cell(i, f)} AS {f.name}" for i, f in enumerate(SALES_SCHEMA.fields))
+    + "\nFROM l"
+)
+
+BAD_CSV_CELLS_SQL = (
+    _DUCK_LINES
+    + ", b AS (\n"
+    + "\nUNION ALL\n".join(
+        f"  SELECT file_name, '{f.name}' AS column_name, "
+        f"count(*) FILTER (WHERE c[{i + 1}] IS NOT NULL AND c[{i + 1}] <> '' AND {_duck_cell(i, f)} IS NULL) AS bad_cells, "
+        f"count(*) AS data_lines FROM l GROUP BY file_name"
+        for i, f in enumerate(SALES_SCHEMA.fields)
+    )
+    + ")\nSELECT file_name, column_name, bad_cells, data_lines FROM b WHERE bad_cells > 0"
+)

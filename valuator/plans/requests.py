@@ -112,3 +112,101 @@ def request_features(spark: SparkSession, base_dir: str) -> DataFrame:
         dates.renovation_age().alias(S.RENOVATION_AGE),
     )
     return ranks.transform(aged).withColumn(S.ZIP_RANK, F.col(S.ZIP_RANK).cast(T.IntegerType()))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
+# above return; tests compare each job with its statement.
+
+_DUCK_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DUCK_DATE_OK = (
+    "(regexp_full_match(date, '[0-9]{8}[Tt][0-9]{6}') "
+    "AND try_strptime(upper(date), '%Y%m%dT%H%M%S') IS NOT NULL)"
+)
+_DUCK_KEY = "(CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END)"
+
+
+def _duck_double(c: str) -> str:
+    t = f"trim({c})"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '{_DUCK_DECIMAL}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
+        f"THEN TRY_CAST({t} AS DOUBLE) END)"
+    )
+
+
+def _duck_typed(c: str) -> str:
+    d = _duck_double(c)
+    if c in S.INT_ATTRIBUTES:
+        return f"(CASE WHEN trunc({d}) BETWEEN -2147483648 AND 2147483647 THEN CAST(trunc({d}) AS INTEGER) END)"
+    return d
+
+
+_DUCK_TYPED_COLUMNS = ",\n  ".join(f"{_duck_typed(c)} AS {c}" for c in S.ATTRIBUTES)
+
+REQUEST_KEYS_SQL = f"""
+SELECT request_id, seq, id AS id_text, {_DUCK_KEY} AS id, {_DUCK_KEY} IS NOT NULL AS accepted,
+  CASE WHEN id IS NULL OR trim(id) = '' THEN 'missing' WHEN {_DUCK_KEY} IS NULL THEN 'not_integer' END AS reason
+FROM price_requests
+"""
+
+TYPED_REQUEST_FIELDS_SQL = f"""
+SELECT request_id, seq,
+  {_DUCK_TYPED_COLUMNS}
+FROM price_requests
+"""
+
+REQUEST_DATES_SQL = f"""
+SELECT request_id, seq, CASE WHEN {_DUCK_DATE_OK} THEN date END AS date,
+  CASE WHEN {_DUCK_DATE_OK} THEN strptime(upper(date), '%Y%m%dT%H%M%S') END AS sale_ts,
+  coalesce({_DUCK_DATE_OK}, false) AS date_ok
+FROM price_requests
+"""
+
+_DUCK_ACCEPTED = f"""
+WITH a AS (
+  SELECT request_id, seq, received_at, {_DUCK_KEY} AS id,
+    CASE WHEN {_DUCK_DATE_OK} THEN date END AS date,
+    {_DUCK_TYPED_COLUMNS}
+  FROM price_requests WHERE {_DUCK_KEY} IS NOT NULL),
+w AS (
+  SELECT *, list_filter([{", ".join(
+      ["CASE WHEN date IS NULL THEN '" + S.DATE_WARNING.replace("'", "''") + "' END"]
+      + [f"CASE WHEN {c} IS NULL THEN '" + S.field_warning(c).replace("'", "''") + "' END" for c in S.ATTRIBUTES]
+  )}], lambda x: x IS NOT NULL) AS warnings
+  FROM a)
+"""
+
+REQUEST_ROW_WARNINGS_SQL = _DUCK_ACCEPTED + "SELECT request_id, seq, id, warnings FROM w"
+
+MERGED_WARNINGS_PER_HOUSE_SQL = (
+    _DUCK_ACCEPTED
+    + """SELECT id, count(*) AS rows,
+  coalesce(flatten(list(warnings ORDER BY received_at, request_id, seq)), []) AS warnings
+FROM w GROUP BY id"""
+)
+
+_DUCK_FIELD_COUNTS = ",\n  ".join(
+    ["count(*) FILTER (WHERE date IS NULL) AS date"] + [f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in S.ATTRIBUTES]
+)
+
+WARNING_COUNTS_PER_FIELD_SQL = (
+    _DUCK_ACCEPTED
+    + f""", c AS (SELECT count(*) AS accepted_rows,
+  {_DUCK_FIELD_COUNTS}
+FROM w),
+u AS (UNPIVOT c ON {", ".join(["date"] + list(S.ATTRIBUTES))} INTO NAME field VALUE warned_rows)
+SELECT field, warned_rows, accepted_rows,
+  CASE WHEN accepted_rows > 0 THEN warned_rows / accepted_rows END AS share FROM u"""
+)
+
+REPEATED_REQUEST_IDS_SQL = f"""
+SELECT {_DUCK_KEY} AS id, count(*) AS rows, count(DISTINCT request_id) AS batches,
+  min(received_at) AS first_at, max(received_at) AS last_at
+FROM price_requests WHERE {_DUCK_KEY} IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+UNSEEN_REQUEST_ZIPCODES_SQL = f"""
+WITH z AS (SELECT {_duck_typed("zipcode")} AS zipcode FROM price_requests WHERE {_DUCK_KEY} IS NOT NULL)
+SELECT zipcode, count(*) AS rows FROM z
+WHERE zipcode IS NOT NULL AND zipcode NOT IN (SELECT zipcode FROM house_sales WHERE zipcode IS NOT NULL)
+GROUP BY zipcode
+"""
