@@ -46,12 +46,13 @@ def label_value(label_col: str) -> Column:
     return F.when(~F.isnan(y), y)
 
 
-def consecutive_rank(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
-    """Number the rows of ``df`` 0..n-1 in ``order`` (which must be a total order).
+def consecutive_rank(df: DataFrame, order: list[Column], rank_col: str) -> tuple[DataFrame, int]:
+    """Number the rows of ``df`` 0..n-1 in ``order`` (a total order); also return n.
 
     The rows are range-partitioned by the sort, each partition is tagged with its index and
-    cut from lineage, per-partition counts give offsets, and each partition numbers its own
-    rows.  Work and memory per task stay bounded by the partition, not by ``df``.
+    cut from lineage, per-partition counts (one small row per partition) give offsets, and
+    each partition numbers its own rows.  Work and memory per task stay bounded by the
+    partition, not by ``df``.
     """
     part = "_rank_part"
     tagged = materialize(df.orderBy(*order).withColumn(part, F.spark_partition_id()))
@@ -61,17 +62,24 @@ def consecutive_rank(df: DataFrame, order: list[Column], rank_col: str) -> DataF
         (F.sum("_n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias(
             "_offset"
         ),
+        "_n",
+    )
+    offset_rows = offsets.collect()
+    total = sum(r["_n"] for r in offset_rows)
+    offsets_table = df.sparkSession.createDataFrame(
+        [(r[part], r["_offset"]) for r in offset_rows], f"{part} int, _offset long"
     )
     within = Window.partitionBy(part).orderBy(*order)
-    return (
-        tagged.join(F.broadcast(offsets), on=part)
+    ranked = (
+        tagged.join(F.broadcast(offsets_table), on=part)
         .withColumn(rank_col, (F.row_number().over(within) - 1 + F.col("_offset")).cast(T.IntegerType()))
         .drop(part, "_offset")
     )
+    return ranked, total
 
 
-def fit_mean_ranks(df: DataFrame, key: str, label: str, rank_col: str) -> DataFrame:
-    """Table of (key, mean_label, rank) over the non-null keys of ``df``."""
+def fit_mean_ranks(df: DataFrame, key: str, label: str, rank_col: str) -> tuple[DataFrame, int]:
+    """Table of (key, mean_label, rank) over the non-null keys of ``df``, and its row count."""
     means = (
         df.where(F.col(key).isNotNull())
         .select(key, label_value(label).alias("_y"))
@@ -117,9 +125,8 @@ class MeanTargetRanker(Estimator, _RankParams, DefaultParamsReadable, DefaultPar
 
     def _fit(self, dataset: DataFrame) -> "MeanTargetRankModel":
         key, rank_col = self.getInputCol(), self.getOutputCol()
-        ranks = fit_mean_ranks(dataset, key, self.getLabelCol(), rank_col)
-        ranks = materialize(ranks.select(key, MEAN_COL, rank_col))
-        model = MeanTargetRankModel(ranks=ranks, numRanked=ranks.count())
+        ranks, count = fit_mean_ranks(dataset, key, self.getLabelCol(), rank_col)
+        model = MeanTargetRankModel(ranks=ranks.select(key, MEAN_COL, rank_col), numRanked=count)
         return self._copyValues(model)
 
 

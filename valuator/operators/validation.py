@@ -74,18 +74,14 @@ def warnings_by_key(
 ) -> DataFrame:
     """Per key: rows, and the concatenation of its rows' warnings in ``order`` (repeats kept).
 
-    Row counts aggregate partially before the shuffle; only rows that carry warnings are
-    collected, each as (order keys, warnings), and sorted per key after the shuffle.
+    One aggregation: the row count combines partially before the shuffle, and only rows that
+    carry warnings are collected (``collect_list`` skips the nulls of clean rows), each as
+    (order keys, warnings), then sorted per key.
     """
     o = [F.col(c) for c in order]
-    counts = warned.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    lists = (
-        warned.where(F.size("warnings") > 0)
-        .groupBy(key)
-        .agg(F.array_sort(F.collect_list(F.struct(*o, F.col("warnings").alias("_w")))).alias("_items"))
-        .select(key, F.flatten(F.col("_items._w")).alias("warnings"))
-    )
-    empty = F.array().cast(T.ArrayType(T.StringType()))
-    return counts.join(lists, on=key, how="left").select(
-        key, "rows", F.coalesce(F.col("warnings"), empty).alias("warnings")
+    item = F.when(F.size("warnings") > 0, F.struct(*o, F.col("warnings").alias("_w")))
+    return (
+        warned.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_list(item)).alias("_items"))
+        .select(key, "rows", F.flatten(F.col("_items._w")).alias("warnings"))
     )
