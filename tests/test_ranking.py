@@ -53,3 +53,16 @@ def test_save_and_load_estimator_and_model(spark):
     loaded = MeanTargetRankModel.load(f"{root}/model")
     assert _ranks(loaded) == _ranks(model) == {2: 0, 1: 1}
     assert loaded.getOutputCol() == "rank"
+
+
+def test_distributed_numbering_equals_single_task(spark):
+    from valuator.operators.ranking import fit_mean_ranks
+
+    rows = [(k % 997, float((k * 7919) % 1000)) for k in range(20000)] + [(None, 1.0), (5000, None)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    single, n1 = fit_mean_ranks(df, "k", "y", "rank")
+    spread_out, n2 = fit_mean_ranks(df, "k", "y", "rank", single_task_rows=0)
+    assert n1 == n2 == 998
+    a = {r["k"]: r["rank"] for r in single.collect()}
+    b = {r["k"]: r["rank"] for r in spread_out.collect()}
+    assert a == b and sorted(b.values()) == list(range(998)) and b[5000] == 997

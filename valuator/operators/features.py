@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import PCA, Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from valuator import schema as S
 from valuator.operators.ranking import MeanTargetRanker, MeanTargetRankModel
@@ -65,8 +66,18 @@ def feature_stages(with_rank: bool = False, k: int | None = DEFAULT_COMPONENTS)
 
 
 def fit_feature_pipeline(train: DataFrame, with_rank: bool = False, k: int | None = DEFAULT_COMPONENTS) -> PipelineModel:
-    """Fit every feature stage on ``train`` (each estimator runs one distributed pass)."""
-    return Pipeline(stages=feature_stages(with_rank, k)).fit(train)
+    """Fit every feature stage on ``train`` (each estimator runs one distributed pass).
+
+    The input is cached for the duration of the fit unless the caller already cached it, so
+    the estimators do not each rescan the source.
+    """
+    owned = train.storageLevel == StorageLevel.NONE
+    data = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
+    try:
+        return Pipeline(stages=feature_stages(with_rank, k)).fit(data)
+    finally:
+        if owned:
+            data.unpersist()
 
 
 def stage_of(model: PipelineModel, kind: type) -> Transformer:

@@ -39,40 +39,24 @@ def level_means(df: DataFrame, features: list[str], label: str = "price") -> Dat
 def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per numeric column: rows, nulls, nans, zeros, and min/max/mean over non-null, non-NaN values.
 
-    All columns are profiled in a single global aggregation (one row of partial results per
-    task), which is then turned into one row per column.
+    The columns are unpivoted inside the scan (Expand) and aggregated by column name, so each
+    task ships one partial row per column to the final aggregation.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        dtype = df.schema[c].dataType
-        x = F.col(c).cast(T.DoubleType())
-        fractional = isinstance(dtype, (T.DoubleType, T.FloatType))
-        v = F.when(~F.isnan(x), x) if fractional else x
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"_n{i}"),
-            (F.count_if(F.isnan(x)) if fractional else F.lit(0).cast(T.LongType())).alias(f"_nan{i}"),
-            F.count_if(x == 0).alias(f"_z{i}"),
-            F.min(v).alias(f"_min{i}"),
-            F.max(v).alias(f"_max{i}"),
-            F.avg(v).alias(f"_avg{i}"),
-        ]
-    row = df.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col(f"_n{i}").alias("nulls"),
-                F.col(f"_nan{i}").cast(T.LongType()).alias("nans"),
-                F.col(f"_z{i}").alias("zeros"),
-                F.col(f"_min{i}").alias("min_value"),
-                F.col(f"_max{i}").alias("max_value"),
-                F.col(f"_avg{i}").alias("mean_value"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    fractional = [c for c in columns if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))]
+    narrow = df.select(*[F.col(c).cast(T.DoubleType()).alias(c) for c in columns])
+    long = narrow.unpivot(ids=[], values=columns, variableColumnName="column_name", valueColumnName="_x")
+    x = F.col("_x")
+    v = F.when(~F.isnan(x), x)
+    is_fractional = F.col("column_name").isin(fractional) if fractional else F.lit(False)
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(x.isNull()).alias("nulls"),
+        F.count_if(is_fractional & F.isnan(x)).alias("nans"),
+        F.count_if(x == 0).alias("zeros"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+        F.avg(v).alias("mean_value"),
     )
-    return row.select(F.inline(per_column))
 
 
 def approx_quartiles(df: DataFrame, key: str = "zipcode", label: str = "price", accuracy: int = 10_000) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.storagelevel import StorageLevel
 from valuator import schema as S
 from valuator.operators import features as feat
 from valuator.operators import split
-from valuator.session import checkpoint_dir
+from valuator.session import checkpoint_dir, spread
 
 FOLD = "fold"
 PREDICTION = "prediction"
@@ -69,14 +69,6 @@ def forest(settings: ForestSettings = ForestSettings(), features_col: str = feat
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a small input so that every core takes part in iterative training."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def r2_evaluator() -> RegressionEvaluator:
     return RegressionEvaluator(labelCol=S.LABEL, predictionCol=PREDICTION, metricName="r2")
 

@@ -16,6 +16,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from valuator import schema as S
 from valuator.operators import features as feat
@@ -36,7 +37,10 @@ def _imputer_model(train: DataFrame, inputs: list[str] = INPUTS) -> ImputerModel
 
 
 def impute_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training mean of each model input and the value that fills its gaps."""
+    """Training mean of each model input and the value that fills its gaps.
+
+    An input with no usable training value stops the job with an error naming it.
+    """
     model = _imputer_model(split.training_rows(sales(spark, base_dir)))
     means = model.surrogateDF.first().asDict()
     rows = []
@@ -84,10 +88,13 @@ def scale_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of imputed inputs over training sales."""
-    train = split.training_rows(sales(spark, base_dir))
-    imputed = _imputer_model(train).transform(_with_ages(train))
-    vectors = VectorAssembler(inputCols=INPUTS, outputCol=feat.VECTOR).transform(imputed).select(feat.VECTOR)
-    matrix = Correlation.corr(vectors, feat.VECTOR, "pearson").first()[0].toArray()
+    train = split.training_rows(sales(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        imputed = _imputer_model(train).transform(_with_ages(train))
+        vectors = VectorAssembler(inputCols=INPUTS, outputCol=feat.VECTOR).transform(imputed).select(feat.VECTOR)
+        matrix = Correlation.corr(vectors, feat.VECTOR, "pearson").first()[0].toArray()
+    finally:
+        train.unpersist()
     rows = []
     for i, a in enumerate(INPUTS):
         for j, b in enumerate(INPUTS):
