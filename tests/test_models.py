@@ -82,7 +82,8 @@ def test_scoring_plan_has_no_shuffle_or_python(spark, sf0001, capsys):
     from valuator.plans import registry
 
     model = registry.load_or_train_price_model(spark, exploration.sales(spark, sf0001))
-    plan_df = tr.predict(model, validation.validate_requests(requests(spark, sf0001)), ["request_id", "seq", "id", "warnings"])
+    raw = spark.read.parquet(f"{sf0001}/price_requests.parquet")
+    plan_df = tr.predict(model, validation.validate_requests(raw), ["request_id", "seq", "id", "warnings"])
     plan_df.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
