@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from valuator.operators import profile, split
 from valuator.operators.metrics import mean_relative_error as mre_table
 from valuator.operators.metrics import r2_score as r2_table
 from valuator.operators.metrics import relative_error as rel_err
-from valuator.operators.ranking import MEAN_COL, MeanTargetRanker, MeanTargetRankModel
+from valuator.operators.ranking import MEAN_COL, MeanTargetRanker, MeanTargetRankModel, label_value
 from valuator.operators.stages import derived_column_stages
 from valuator.session import fresh_dir
 from valuator.sources.tables import SALES, read_table
@@ -187,6 +187,37 @@ def r2_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return r2_table(zip_mean_predictions(sales(spark, base_dir)))
 
 
+def latest_sale_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per sale (house id and sale date): the most recently loaded version.
+
+    Exact repeats collapse and later corrections replace earlier loads.  Rows are numbered
+    within each (id, date) group, which holds only the loads of one sale, so no group is
+    large; ties on load time keep the higher price, then the smaller remaining values.
+    """
+    df = sales(spark, base_dir)
+    newest_first = Window.partitionBy("id", "date").orderBy(
+        F.col("loaded_at").desc(), F.col("price").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in S.ATTRIBUTES]
+    )
+    return df.withColumn("_n", F.row_number().over(newest_first)).where("_n = 1").drop("_n")
+
+
+def price_per_sqft_by_zip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zipcode: sales with a usable price and living area, and their mean price per square foot.
+
+    A sale counts when its price is a number above 0 and its living area is above 0.
+    """
+    df = sales(spark, base_dir)
+    y = label_value(S.LABEL)
+    ok = (y > 0) & (F.col("sqft_living") > 0) & ~F.isnan("sqft_living")
+    ratio = F.when(ok, y / F.col("sqft_living"))
+    return (
+        df.where(F.col("zipcode").isNotNull())
+        .select("zipcode", ratio.alias("_r"))
+        .groupBy("zipcode")
+        .agg(F.count("_r").alias("sales"), F.avg("_r").alias("mean_price_per_sqft"))
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
 # above return; tests compare each job with its statement.
 
@@ -322,3 +353,18 @@ ZIP_MEAN_R2_SQL = (
 SELECT count(*) AS rows_used,
        CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - prediction) * (y - prediction)) / var_pop(y) END AS r2 FROM u"""
 )
+
+LATEST_SALE_RECORDS_SQL = (
+    "SELECT * EXCLUDE (_n) FROM (SELECT *, row_number() OVER (PARTITION BY id, date ORDER BY loaded_at DESC, "
+    "price DESC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in S.ATTRIBUTES)
+    + ") AS _n FROM house_sales) WHERE _n = 1"
+)
+
+PRICE_PER_SQFT_BY_ZIP_SQL = f"""
+SELECT zipcode,
+  count(CASE WHEN {_DUCK_LABEL} > 0 AND sqft_living > 0 AND NOT isnan(sqft_living) THEN 1 END) AS sales,
+  avg(CASE WHEN {_DUCK_LABEL} > 0 AND sqft_living > 0 AND NOT isnan(sqft_living) THEN price / sqft_living END)
+    AS mean_price_per_sqft
+FROM house_sales WHERE zipcode IS NOT NULL GROUP BY zipcode
+"""
