@@ -18,7 +18,8 @@ def _request(spark, rows):
 
 
 def _clean(**over):
-    base = {"id": "7129300520", "date": "20141013T000000"}
+    # Field values of a made-up request row; keyword arguments replace single fields.
+    base = {"id": "1000000001", "date": "20190315T000000"}
     base.update({a: "1" for a in S.ATTRIBUTES})
     base.update(over)
     return [base[c] for c in ["id", "date"] + list(S.ATTRIBUTES)]
@@ -59,5 +60,5 @@ def test_merged_warnings_follow_arrival_order_and_keep_repeats(spark):
         (3, 1, t1, *_clean(id="42")),
     ]
     merged = {r["id"]: (r["rows"], r["warnings"]) for r in validation.warnings_by_key(validation.validate_requests(_request(spark, rows))).collect()}
-    assert merged[7129300520] == (4, [S.field_warning("view"), S.field_warning("view"), S.field_warning("grade")])
+    assert merged[1000000001] == (4, [S.field_warning("view"), S.field_warning("view"), S.field_warning("grade")])
     assert merged[42] == (1, [])
