@@ -3,12 +3,21 @@
 A scoring job loads the model trained on the same sales files if one was saved, and trains
 and saves it otherwise, so the model is fitted once and loaded once per job or stream.
 Models live under the work root (see ``valuator.session``), never in the data folder.
+
+The key hashes each input file's path, length and modification time (listed by Spark's
+``binaryFile`` source without reading contents), so rewritten data gets a new model.  A
+model is saved to its own folder and only then announced by a small marker folder holding
+its name; readers take the newest announced model, so a concurrent or interrupted save is
+never loaded half-written.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,29 +27,47 @@ from valuator.session import work_root
 MODEL_VERSION = "price-forest-v1"
 
 
-def _fingerprint(sales: DataFrame) -> str:
+def _fingerprint(spark: SparkSession, sales: DataFrame) -> str:
+    files = sorted(sales.inputFiles())
+    listing = (
+        spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime").collect()
+        if files
+        else []
+    )
     h = hashlib.sha1(MODEL_VERSION.encode())
-    for f in sorted(sales.inputFiles()):
-        h.update(f.encode())
+    for row in sorted(listing, key=lambda r: r["path"]):
+        h.update(f"{row['path']}|{row['length']}|{row['modificationTime']}".encode())
     return h.hexdigest()[:20]
 
 
-def price_model_path(spark: SparkSession, sales: DataFrame) -> str:
-    return f"{work_root(spark)}/models/{_fingerprint(sales)}"
+def price_model_root(spark: SparkSession, sales: DataFrame) -> str:
+    return f"{work_root(spark)}/models/{_fingerprint(spark, sales)}"
 
 
 def save_price_model(spark: SparkSession, sales: DataFrame, model: PipelineModel) -> str:
-    path = price_model_path(spark, sales)
-    model.write().overwrite().save(path)
+    """Save ``model`` as the newest model for these sales; returns its folder."""
+    root = price_model_root(spark, sales)
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{name}"
+    model.write().save(path)
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.text(f"{root}/ready/{name}")
     return path
 
 
+def latest_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel | None:
+    """The newest fully saved model for these sales, or None."""
+    root = price_model_root(spark, sales)
+    try:
+        newest = spark.read.text(f"{root}/ready/*").orderBy("value", ascending=False).first()
+    except AnalysisException:
+        return None
+    return PipelineModel.load(f"{root}/{newest['value']}") if newest else None
+
+
 def load_or_train_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel:
     """The saved tuned model for these sales; trained, tuned and saved first when absent."""
-    path = price_model_path(spark, sales)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        tuned = tr.tune_forest(tr.labelled_training_rows(sales))
-        tuned.model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+    model = latest_price_model(spark, sales)
+    if model is not None:
+        return model
+    tuned = tr.tune_forest(tr.labelled_training_rows(sales))
+    return PipelineModel.load(save_price_model(spark, sales, tuned.model))

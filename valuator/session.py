@@ -4,11 +4,12 @@ Jobs never invent machine-local folders on a cluster.  Lineage is cut with
 ``DataFrame.checkpoint()`` into the folder the cluster names in ``spark.checkpoint.dir``,
 and job outputs (saved models, sink folders, stream checkpoints) go under
 ``spark.valuator.workDir`` or, when that is unset, under the checkpoint folder.  Only a
-``local[...]`` session without either setting gets a fresh temporary folder.
+``local[...]`` session without either setting uses the machine's temporary directory.
 """
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -59,11 +60,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: the configured work folder, else beside the checkpoints."""
+    """Root folder for job outputs, stable across sessions so saved models are found again.
+
+    The configured ``spark.valuator.workDir``, else a ``valuator-work`` folder in the shared
+    folder named by ``spark.checkpoint.dir``; a local session with neither uses the machine's
+    temporary directory.
+    """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/valuator-work"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if shared:
+        return shared.rstrip("/") + "/valuator-work"
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir (or spark.valuator.workDir) to a shared folder")
+    return os.path.join(tempfile.gettempdir(), "valuator-work")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
