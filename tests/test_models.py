@@ -87,3 +87,9 @@ def test_scoring_plan_has_no_shuffle_or_python(spark, sf0001, capsys):
     plan_df.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_best_model_refit_reports_the_saved_winner(spark, sf0001):
+    row = training.best_model_refit(spark, sf0001).first()
+    assert row["num_trees"] in (20, 40)
+    assert row["holdout_r2"] >= 0.6 and -1.0 <= row["mean_r2"] <= 1.0

@@ -184,6 +184,17 @@ def tune_forest(
     return TunedModel(PipelineModel(stages=[*features.stages, slim]), fold_r2, mean_r2, _best(mean_r2))
 
 
+def tuning_summary(model: PipelineModel) -> tuple[dict[int, float], int]:
+    """(mean R² per tree count, winning tree count) of a tuned pipeline's last stage."""
+    cv: CrossValidatorModel = model.stages[-1]
+    maps = cv.getEstimatorParamMaps()
+    mean_r2 = {}
+    for params, metric in zip(maps, cv.avgMetrics):
+        trees = next(v for p, v in params.items() if p.name == "numTrees")
+        mean_r2[int(trees)] = float(metric)
+    return mean_r2, _best(mean_r2)
+
+
 def cross_validate_refitting_features(
     train: DataFrame,
     candidates: tuple[int, ...] = CANDIDATE_TREES,
