@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from valuator.operators import training as tr
 from valuator.session import work_root
 
+# Part of every model key: change it whenever the stages of the price model change, so models
+# saved by an older layout are not loaded.
 MODEL_VERSION = "price-forest-v1"
 
 
@@ -61,7 +63,13 @@ def latest_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel |
         newest = spark.read.text(f"{root}/ready/*").orderBy("value", ascending=False).first()
     except AnalysisException:
         return None
-    return PipelineModel.load(f"{root}/{newest['value']}") if newest else None
+    if newest is None:
+        return None
+    try:
+        return PipelineModel.load(f"{root}/{newest['value']}")
+    except (AnalysisException, ImportError, AttributeError, ValueError):
+        # A model written by an incompatible layout counts as absent and is trained again.
+        return None
 
 
 def load_or_train_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel:
