@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -26,7 +27,7 @@ from valuator.session import work_root
 
 # Part of every model key: change it whenever the stages of the price model change, so models
 # saved by an older layout are not loaded.
-MODEL_VERSION = "price-forest-v1"
+MODEL_VERSION = "price-forest-v2"
 
 
 def _fingerprint(spark: SparkSession, sales: DataFrame) -> str:
@@ -42,13 +43,16 @@ def _fingerprint(spark: SparkSession, sales: DataFrame) -> str:
     return h.hexdigest()[:20]
 
 
-def price_model_root(spark: SparkSession, sales: DataFrame) -> str:
-    return f"{work_root(spark)}/models/{_fingerprint(spark, sales)}"
+TUNED = "tuned"
 
 
-def save_price_model(spark: SparkSession, sales: DataFrame, model: PipelineModel) -> str:
-    """Save ``model`` as the newest model for these sales; returns its folder."""
-    root = price_model_root(spark, sales)
+def model_root(spark: SparkSession, sales: DataFrame, kind: str = TUNED) -> str:
+    return f"{work_root(spark)}/models/{kind}/{_fingerprint(spark, sales)}"
+
+
+def save_model(spark: SparkSession, sales: DataFrame, model: PipelineModel, kind: str = TUNED) -> str:
+    """Save ``model`` as the newest model of ``kind`` for these sales; returns its folder."""
+    root = model_root(spark, sales, kind)
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/{name}"
     model.write().save(path)
@@ -56,9 +60,9 @@ def save_price_model(spark: SparkSession, sales: DataFrame, model: PipelineModel
     return path
 
 
-def latest_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel | None:
-    """The newest fully saved model for these sales, or None."""
-    root = price_model_root(spark, sales)
+def latest_model(spark: SparkSession, sales: DataFrame, kind: str = TUNED) -> PipelineModel | None:
+    """The newest fully saved model of ``kind`` for these sales, or None."""
+    root = model_root(spark, sales, kind)
     try:
         newest = spark.read.text(f"{root}/ready/*").orderBy("value", ascending=False).first()
     except AnalysisException:
@@ -72,10 +76,21 @@ def latest_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel |
         return None
 
 
-def load_or_train_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel:
-    """The saved tuned model for these sales; trained, tuned and saved first when absent."""
-    model = latest_price_model(spark, sales)
+def load_or_fit(
+    spark: SparkSession, sales: DataFrame, kind: str, fit: Callable[[], PipelineModel]
+) -> PipelineModel:
+    """The newest saved model of ``kind`` for these sales; ``fit()`` and saved first when absent."""
+    model = latest_model(spark, sales, kind)
     if model is not None:
         return model
-    tuned = tr.tune_forest(tr.labelled_training_rows(sales))
-    return PipelineModel.load(save_price_model(spark, sales, tuned.model))
+    return PipelineModel.load(save_model(spark, sales, fit(), kind))
+
+
+def save_price_model(spark: SparkSession, sales: DataFrame, model: PipelineModel) -> str:
+    """Save a tuned price model as the newest for these sales."""
+    return save_model(spark, sales, model, TUNED)
+
+
+def load_or_train_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel:
+    """The saved tuned model for these sales; trained, tuned and saved first when absent."""
+    return load_or_fit(spark, sales, TUNED, lambda: tr.tune_forest(tr.labelled_training_rows(sales)).model)
