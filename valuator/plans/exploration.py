@@ -16,6 +16,7 @@ from valuator.operators.metrics import r2_score as r2_table
 from valuator.operators.metrics import relative_error as rel_err
 from valuator.operators.ranking import MEAN_COL, MeanTargetRanker, MeanTargetRankModel, label_value
 from valuator.operators.stages import derived_column_stages
+from valuator.plans import duck_fragments as duck
 from valuator.session import fresh_dir
 from valuator.sources.tables import SALES, read_table
 
@@ -221,13 +222,9 @@ def price_per_sqft_by_zip(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
 # above return; tests compare each job with its statement.
 
-# A sale date is valid when it has the 15-character shape and names a real time.
-_DUCK_DATE_OK = (
-    "(regexp_full_match(date, '[0-9]{8}[Tt][0-9]{6}') "
-    "AND try_strptime(upper(date), '%Y%m%dT%H%M%S') IS NOT NULL)"
-)
-_DUCK_SALE_YEAR = f"(CASE WHEN {_DUCK_DATE_OK} THEN CAST(substr(date, 1, 4) AS INTEGER) END)"
-_DUCK_LABEL = "(CASE WHEN NOT isnan(price) THEN price END)"
+_DUCK_DATE_OK = duck.DATE_OK
+_DUCK_SALE_YEAR = duck.SALE_YEAR
+_DUCK_LABEL = duck.LABEL
 
 MEAN_PRICE_PER_ZIPCODE_SQL = f"""
 SELECT zipcode, count(*) AS rows, count({_DUCK_LABEL}) AS labelled, avg({_DUCK_LABEL}) AS mean_price

@@ -23,6 +23,7 @@ from valuator.operators import features as feat
 from valuator.operators import split
 from valuator.operators.ranking import MeanTargetRankModel
 from valuator.operators.stages import derived_column_stages
+from valuator.plans import duck_fragments as duck
 from valuator.plans.exploration import sales
 
 INPUTS = feat.model_inputs()
@@ -190,11 +191,7 @@ def featurize_fit_with_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the fitted
 # statistics above are; tests compare each job with its statement.
 
-_DUCK_DATE_OK = (
-    "(regexp_full_match(date, '[0-9]{8}[Tt][0-9]{6}') "
-    "AND try_strptime(upper(date), '%Y%m%dT%H%M%S') IS NOT NULL)"
-)
-_DUCK_SALE_YEAR = f"(CASE WHEN {_DUCK_DATE_OK} THEN CAST(substr(date, 1, 4) AS INTEGER) END)"
+_DUCK_SALE_YEAR = duck.SALE_YEAR
 
 
 def _duck_value(c: str) -> str:

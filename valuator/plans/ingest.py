@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from valuator.plans import duck_fragments as duck
 from valuator.schema import SALES_SCHEMA
 
 from valuator.session import fresh_dir
@@ -51,7 +52,7 @@ def schema_conform(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the CSV
 # jobs above return; tests compare each job with its statement.
 
-_DUCK_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DUCK_DECIMAL = duck.DECIMAL
 
 
 def _duck_cell(i: int, field: T.StructField) -> str:

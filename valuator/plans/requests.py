@@ -10,6 +10,7 @@ from valuator import schema as S
 from valuator.functions import dates
 from valuator.operators import split, validation
 from valuator.operators.ranking import MeanTargetRanker
+from valuator.plans import duck_fragments as duck
 from valuator.plans.exploration import sales
 from valuator.sources.tables import REQUESTS, read_table
 
@@ -117,11 +118,8 @@ def request_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
 # above return; tests compare each job with its statement.
 
-_DUCK_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_DUCK_DATE_OK = (
-    "(regexp_full_match(date, '[0-9]{8}[Tt][0-9]{6}') "
-    "AND try_strptime(upper(date), '%Y%m%dT%H%M%S') IS NOT NULL)"
-)
+_DUCK_DECIMAL = duck.DECIMAL
+_DUCK_DATE_OK = duck.DATE_OK
 _DUCK_KEY = "(CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END)"
 
 
