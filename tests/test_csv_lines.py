@@ -31,3 +31,12 @@ def test_bad_cells(spark):
     rows = bad_cell_counts(_lines(spark, lines), SCHEMA).collect()
     got = {(r["column_name"]): (r["bad_cells"], r["data_lines"]) for r in rows}
     assert got == {"a": (1, 4), "b": (1, 4), "c": (1, 4)}
+
+
+def test_csv_files_through_spark_reader(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    path.write_text("a,b,c\n2,3.%0,4\n3,1e3,4.0\n4\n5,1,2,9\n")
+    from valuator.sources.csv_lines import read_csv_files
+
+    rows = read_csv_files(spark, str(path), SCHEMA).orderBy("a").collect()
+    assert [(r["a"], r["b"], r["c"]) for r in rows] == [(2, None, 4), (3, 1000.0, None), (4, None, None), (5, 1.0, 2)]
