@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -43,12 +43,42 @@ class ForestSettings:
     min_instances_per_node: int = 1
     feature_subset: str = "onethird"
     seed: int = 42
-    # Histogram memory per task; larger groups of nodes per pass mean fewer passes for deep trees.
-    max_memory_mb: int = 1024
+    # Histogram memory per training task; None sizes it from the executor heap (see
+    # ``histogram_budget_mb``).  Larger groups of nodes per pass mean fewer passes.
+    max_memory_mb: int | None = None
+
+
+_UNITS = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+
+
+def _memory_mb(text: str) -> float:
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in _UNITS:
+        return float(text[:-1]) * _UNITS[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
+def histogram_budget_mb(spark: SparkSession, share: float = 0.25, cap: int = 256, floor: int = 16) -> int:
+    """Split-histogram memory per training task that fits the heap of one executor.
+
+    Every concurrently running task holds its own histograms for the nodes split in one pass,
+    so the budget is a share of the executor heap divided by its task slots (in local mode
+    the driver heap and all local cores).
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap, slots = conf.get("spark.driver.memory", "1g"), sc.defaultParallelism
+    else:
+        cores = int(conf.get("spark.executor.cores", "1"))
+        heap, slots = conf.get("spark.executor.memory", "1g"), cores // int(conf.get("spark.task.cpus", "1"))
+    budget = int(_memory_mb(heap) * share / max(slots, 1))
+    return max(floor, min(cap, budget))
 
 
 def forest(settings: ForestSettings = ForestSettings(), features_col: str = feat.FEATURES) -> RandomForestRegressor:
     """An unfitted regression forest (bootstrap sampling with replacement)."""
+    memory = settings.max_memory_mb or histogram_budget_mb(SparkSession.active())
     return RandomForestRegressor(
         featuresCol=features_col,
         labelCol=S.LABEL,
@@ -64,7 +94,7 @@ def forest(settings: ForestSettings = ForestSettings(), features_col: str = feat
         seed=settings.seed,
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=settings.max_memory_mb,
+        maxMemoryInMB=memory,
     )
 
 
