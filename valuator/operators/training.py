@@ -58,7 +58,7 @@ def _memory_mb(text: str) -> float:
     return float(text) / (1024 * 1024)
 
 
-def histogram_budget_mb(spark: SparkSession, share: float = 0.25, cap: int = 256, floor: int = 16) -> int:
+def histogram_budget_mb(spark: SparkSession, share: float = 0.25, cap: int = 1024, floor: int = 16) -> int:
     """Split-histogram memory per training task that fits the heap of one executor.
 
     Every concurrently running task holds its own histograms for the nodes split in one pass,
