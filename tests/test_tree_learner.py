@@ -34,3 +34,12 @@ def test_one_split_on_grade_matches_exhaustive_search(spark, sf0001):
     preds = [r["prediction"] for r in forest.transform(VectorAssembler(inputCols=["grade"], outputCol="features").transform(probe)).collect()]
     assert tree.depth == 1
     assert math.isclose(preds[0], left_mean, rel_tol=1e-9) and math.isclose(preds[1], right_mean, rel_tol=1e-9)
+
+
+def test_histogram_budget_follows_the_heap(spark):
+    from valuator.operators.training import _memory_mb, histogram_budget_mb
+
+    assert _memory_mb("1g") == 1024 and _memory_mb("512m") == 512 and _memory_mb("2048k") == 2
+    budget = histogram_budget_mb(spark)
+    heap = _memory_mb(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+    assert 16 <= budget <= 1024 and budget <= max(16, heap / 4)
