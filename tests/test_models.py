@@ -93,3 +93,15 @@ def test_best_model_refit_reports_the_saved_winner(spark, sf0001):
     row = training.best_model_refit(spark, sf0001).first()
     assert row["num_trees"] in (20, 40)
     assert row["holdout_r2"] >= 0.6 and -1.0 <= row["mean_r2"] <= 1.0
+
+
+def test_all_rejected_batch_scores_no_rows(spark, sf0001, tmp_path):
+    from valuator.plans import registry
+
+    model = registry.load_or_train_price_model(spark, exploration.sales(spark, sf0001))
+    # Request rows whose ids are all made up and invalid.
+    bad = requests(spark, sf0001).withColumn("id", F.lit("x"))
+    out = str(tmp_path / "scored")
+    scoring.write_scored_and_rejected(model, bad, out)
+    assert scoring.read_scored(spark, out).count() == 0
+    assert scoring.read_rejected(spark, out).count() == requests(spark, sf0001).count()
