@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuator.llm.tables import stored
-from valuator.llm.wordbytes import Words, mix, split_words
+from valuator.llm.wordbytes import Words, distinct, mix, split_words
 
 BUCKETS = 1 << 20
 PREFIXES = (None, 4, 5, 6, 7, 8)
@@ -52,7 +52,7 @@ def sentence_of_word(words: Words) -> np.ndarray:
 
 def _pairs(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (row, feature) pairs."""
-    keys = np.unique(rows.astype(np.int64) * BUCKETS + features)
+    keys = distinct(rows.astype(np.int64) * BUCKETS + features)
     return keys // BUCKETS, keys % BUCKETS
 
 
@@ -91,7 +91,7 @@ def _bags(labelled: DataFrame, slots: np.ndarray, none: int) -> DataFrame:
                     span = slice(words.first[i], words.first[i + 1])
                     own = sentences[span] - (sentences[span][:1] if span.stop > span.start else 0)
                     word, kind = np.nonzero(known[span] != none)
-                    pairs = np.unique(own[word].astype(np.int64) << 32 | known[span][word, kind])
+                    pairs = distinct(own[word].astype(np.int64) << 32 | known[span][word, kind])
                     out.append((toxic[row + i], int(own[-1]) + 1 if len(own) else 1, pairs.tobytes()))
             columns = list(zip(*out, strict=True)) or [(), (), ()]
             types = [pa.int32(), pa.int64(), pa.binary()]
@@ -102,7 +102,7 @@ def _bags(labelled: DataFrame, slots: np.ndarray, none: int) -> DataFrame:
 
 
 def fit_toxicity(
-    labelled: DataFrame, max_features: int = 4096, max_fit_documents: int = 50_000, steps: int = 300, penalty: float = 0.02
+    labelled: DataFrame, max_features: int = 4096, max_fit_documents: int = 40_000, steps: int = 200, penalty: float = 0.02
 ) -> ToxicityModel:
     """Fit sentence weights to ``labelled`` (doc_id, text, toxic 0 or 1; other labels are left out).
 
@@ -118,7 +118,7 @@ def fit_toxicity(
     odds = F.log((F.col("toxic") + 0.5) * (sizes[0] + 1) / ((F.col("clean") + 0.5) * (sizes[1] + 1)))
     chosen = (
         feature_counts(labelled)
-        .where("toxic >= 3")
+        .where((F.col("toxic") >= 3) & (odds > 1))
         .select("feature", (F.col("toxic") * odds).alias("gain"))
         .where("gain > 5")
         .orderBy(F.desc("gain"), "feature")
@@ -175,7 +175,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 sentences, slot = sentence_of_word(words), model.slots[word_features(words)]
                 begins = np.flatnonzero(np.diff(sentences, prepend=-1))
                 word, kind = np.nonzero(slot != len(model.weights) - 1)
-                pairs = np.unique(sentences[word].astype(np.int64) << 32 | slot[word, kind])
+                pairs = distinct(sentences[word].astype(np.int64) << 32 | slot[word, kind])
                 z = model.bias + np.bincount(pairs >> 32, model.weights[pairs & 0xFFFFFFFF], minlength=len(begins))
                 text = words.text_of_word()[begins]
                 total = np.bincount(text, np.logaddexp(0, z), minlength=words.texts)

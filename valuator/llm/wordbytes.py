@@ -32,6 +32,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys (a plain sort is several times faster than ``np.unique`` here)."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
 def _powers(n: int, base: int = _BASE) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
