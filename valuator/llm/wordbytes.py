@@ -18,6 +18,8 @@ CHUNK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_PUNCTUATION = np.ones(256, bool)
+_PUNCTUATION[128:] = _PUNCTUATION[48:58] = _PUNCTUATION[65:91] = _PUNCTUATION[97:123] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -88,8 +90,12 @@ class Words:
         return sums
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
-    """Yield (row of the first text, its words) for chunks of a string column; null is empty."""
+def split_words(column: pa.Array, lower: bool = False, bare: bool = False) -> Iterator[tuple[int, Words]]:
+    """Yield (row of the first text, its words) for chunks of a string column; null is empty.
+
+    ``lower`` lower-cases A to Z; ``bare`` also ends words at ASCII punctuation, which is dropped.
+    """
+    apart = _PUNCTUATION if bare else _SPACE
     column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     if not len(column):
@@ -99,13 +105,13 @@ def split_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Wo
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
         data = raw[offsets[row] : offsets[stop]]
-        yield row, _words(_LOWER[data] if lower else data, offsets[row : stop + 1] - offsets[row])
+        yield row, _words(_LOWER[data] if lower else data, offsets[row : stop + 1] - offsets[row], apart)
         row = stop
 
 
-def _words(data: np.ndarray, bounds: np.ndarray) -> Words:
+def _words(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~apart[data]
     begins = inside[1:-1] & ~inside[:-2]
     finishes = inside[1:-1] & ~inside[2:]
     edges = bounds[:-1][bounds[:-1] < bounds[1:]]
