@@ -1,2 +1,177 @@
+"""Store the token ids of a document collection compactly, in order of document id.
 
-def document_token_ids(*a): raise NotImplementedError
+Format, a folder of two Parquet tables:
+
+* ``codes``: id and length in bits of its canonical Huffman code, from the counts of all ids.
+* ``blocks``: runs of whole documents in ascending order, each readable alone.  A block has its
+  part and its place among the part's ids, the documents' ids and token counts, the code bits as
+  64-bit words, and the bit offset of every 256th token, where decoding can start.
+"""
+
+from __future__ import annotations
+
+import os
+import zlib
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from valuator.llm.huffman import Code, code_lengths
+from valuator.llm.packing import pack, ranges, unpack
+from valuator.llm.tables import stored
+from valuator.session import fresh_dir
+
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+BLOCK_TOKENS = 1 << 19
+KNOWN_WORDS = 400_000
+_BLOCK = "part int, offset long, tokens long, doc_ids array<long>, counts binary, bits binary, checkpoints binary"
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their ids, end to end, and each text's number of ids.
+
+    This vocabulary drops white space and never joins characters across it, so the ids of a text
+    are those of its words, and a word's ids are looked up after it was first encoded.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(tokenizer)
+    library.encode_special_tokens = True
+    known: dict[bytes, int] = {}
+    flat: list[np.ndarray] = [np.zeros(0, np.int32)]
+    sizes: list[np.ndarray] = [np.zeros(0, np.int64)]
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+            flat[:], sizes[:] = flat[:1], sizes[:1]
+        split = [text.encode().split() for text in texts]
+        new = list({w for words in split for w in words if w not in known})
+        for start in range(0, len(new), 10_000):
+            part = new[start : start + 10_000]
+            known.update(zip(part, range(len(known), len(known) + len(part)), strict=True))
+            ids = [e.ids for e in library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)]
+            flat.append(np.array([i for own in ids for i in own], np.int32))
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        flat[:], sizes[:] = [np.concatenate(flat)], [np.concatenate(sizes)]
+        numbers = np.fromiter((known[w] for words in split for w in words), np.int64)
+        lengths = sizes[0][numbers]
+        begins = np.cumsum(sizes[0]) - sizes[0]
+        ends = np.append(0, np.cumsum(lengths))
+        bounds = np.append(0, np.cumsum([len(words) for words in split], dtype=np.int64))
+        return flat[0][ranges(begins[numbers], lengths)], np.diff(ends[bounds])
+
+    return encode
+
+
+def _texts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[tuple[pa.Array, list[str]]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            yield part["doc_id"], [text or "" for text in part["text"].to_pylist()]
+
+
+def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
+    """Encode every text (null: empty), end each document with ``end_id``, and write the format to ``path``.
+
+    ``tokenizer`` is the tokenizer's JSON.  Documents without an id come first; equal ids are
+    ordered by text.
+    """
+    spark = documents.sparkSession
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, total = text_encoder(tokenizer), np.zeros(end_id + 1, np.int64)
+        for _, part in _texts(batches):
+            ids, _ = encode(part)
+            found = np.bincount(ids, minlength=len(total))
+            found[: len(total)] += total
+            found[end_id] += len(part)
+            total = found
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "count"])
+
+    totals = texts.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).collect()
+    counts = np.zeros(max([end_id, *(r["id"] for r in totals)]) + 1, np.int64)  # as long as the vocabulary at most
+    counts[[r["id"] for r in totals]] = [r["count"] for r in totals]
+    lengths = code_lengths(counts)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, code, part, offset = text_encoder(tokenizer), Code(lengths), TaskContext.get().partitionId(), 0
+        doc_ids, counts, ids, size = [], [], [], 0
+
+        def block() -> pa.RecordBatch:
+            bits, checkpoints = code.encode(np.concatenate(ids))
+            row = [part, offset, size, doc_ids, pack(np.concatenate(counts)), bits.tobytes(), pack(checkpoints)]
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 3]
+            names = [field.split()[0] for field in _BLOCK.split(", ")]
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
+
+        for own, texts in _texts(batches):
+            found, sizes = encode(texts)
+            ids.append(np.insert(found, np.cumsum(sizes), end_id))
+            counts.append(sizes + 1)
+            doc_ids += own.to_pylist()
+            size += len(ids[-1])
+            if size >= BLOCK_TOKENS:
+                yield block()
+                doc_ids, counts, ids, offset, size = [], [], [], offset + size, 0
+        if doc_ids:
+            yield block()
+
+    spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "id long, length int").coalesce(1).write.parquet(
+        f"{path}/codes"
+    )
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = texts.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered.mapInArrow(blocks, _BLOCK).write.parquet(f"{path}/blocks")
+
+
+def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Per stored document: doc_id, start (the number of ids before it in the whole collection) and ids."""
+    codes = spark.read.parquet(f"{path}/codes").collect()
+    lengths = np.zeros(max([0, *(r["id"] for r in codes)]) + 1, np.int64)
+    lengths[[r["id"] for r in codes]] = [r["length"] for r in codes]
+    blocks = spark.read.parquet(f"{path}/blocks")
+    parts = blocks.groupBy("part").agg(F.sum("tokens").alias("total"))
+    before = F.sum("total").over(Window.partitionBy().orderBy("part")) - F.col("total")
+    placed = blocks.join(parts.select("part", before.alias("before")), "part")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = Code(lengths)
+        for batch in batches:
+            for row in batch.to_pylist():
+                counts = unpack(row["counts"]).astype(np.int64)
+                ids = code.decode(np.frombuffer(row["bits"], np.uint64), unpack(row["checkpoints"]), row["tokens"])
+                ends = np.append(0, np.cumsum(counts))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+                starts = pa.array(row["start"] + ends[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), starts, lists], ["doc_id", "start", "ids"])
+
+    columns = [(F.col("before") + F.col("offset")).alias("start"), "tokens", "doc_ids", "counts", "bits", "checkpoints"]
+    return placed.select(*columns).mapInArrow(decode, "doc_id long, start long, ids array<int>")
+
+
+def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode and store all documents, and read back each one's place, token count and CRC-32."""
+    path = fresh_dir(spark, "token-ids")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        write_token_ids(stored(spark, base_dir, "documents"), path, file.read())
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch["ids"]]
+            counts = batch["ids"].value_lengths().cast(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["start"], counts, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"]
+            )
+
+    return read_token_ids(spark, path).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
