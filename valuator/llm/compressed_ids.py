@@ -24,106 +24,131 @@ from pyspark.sql import functions as F
 from valuator.llm.huffman import Code, code_lengths
 from valuator.llm.packing import pack, ranges, unpack
 from valuator.llm.tables import stored
-from valuator.session import fresh_dir
+from valuator.llm.wordbytes import split_words
+from valuator.session import fresh_dir, materialize
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 19
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_200_000
 _BLOCK = "part int, offset long, tokens long, doc_ids array<long>, counts binary, bits binary, checkpoints binary"
 
 
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to their ids, end to end, and each text's number of ids.
+def text_encoder(tokenizer: str) -> Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """A function from a text column to runs of (ids end to end, number of ids of each text).
 
     This vocabulary drops white space and never joins characters across it, so the ids of a text
-    are those of its words, and a word's ids are looked up after it was first encoded.
+    are those of its words; it also ignores case.  A word is encoded once and then looked up by
+    its hash.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer)
     library.encode_special_tokens = True
-    known: dict[bytes, int] = {}
+    known: dict[int, int] = {}
     flat: list[np.ndarray] = [np.zeros(0, np.int32)]
-    sizes: list[np.ndarray] = [np.zeros(0, np.int64)]
-
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-            flat[:], sizes[:] = flat[:1], sizes[:1]
-        split = [text.encode().split() for text in texts]
-        new = list({w for words in split for w in words if w not in known})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            known.update(zip(part, range(len(known), len(known) + len(part)), strict=True))
-            ids = [e.ids for e in library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)]
-            flat.append(np.array([i for own in ids for i in own], np.int32))
-            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-        flat[:], sizes[:] = [np.concatenate(flat)], [np.concatenate(sizes)]
-        numbers = np.fromiter((known[w] for words in split for w in words), np.int64)
-        lengths = sizes[0][numbers]
-        begins = np.cumsum(sizes[0]) - sizes[0]
-        ends = np.append(0, np.cumsum(lengths))
-        bounds = np.append(0, np.cumsum([len(words) for words in split], dtype=np.int64))
-        return flat[0][ranges(begins[numbers], lengths)], np.diff(ends[bounds])
+    ends: list[np.ndarray] = [np.zeros(1, np.int64)]
+
+    stops = {stop: library.encode(stop, add_special_tokens=False).ids for stop in ("", ".", ",")}
+
+    def learn(hashes: list[int], words: list[str]) -> None:
+        ids: list = [None] * len(words)
+        for i, word in enumerate(words):
+            stop = word[-1] if word[-1] in ".," else ""
+            bare = word[: len(word) - len(stop)]
+            if bare.isascii() and bare.isalpha():  # one piece that needs no normalising: straight to the merges
+                ids[i] = [token.id for token in library.model.tokenize(bare)] + stops[stop]
+        rest = [i for i, own in enumerate(ids) if own is None]
+        for i, found in zip(rest, library.encode_batch_fast([words[i] for i in rest], add_special_tokens=False), strict=True):
+            ids[i] = found.ids
+        known.update(zip(hashes, range(len(known), len(known) + len(words)), strict=True))
+        flat.append(np.array([i for own in ids for i in own], np.int32))
+        ends.append(ends[-1][-1] + np.cumsum([len(own) for own in ids]))
+
+    def encode(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, words in split_words(column, lower=True):
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+                flat[:], ends[:] = [flat[0][:0]], [ends[0][:1]]
+            hashes = words.hashes()
+            order = np.argsort(hashes)
+            new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[: len(order)]
+            place = np.empty(len(order), np.int64)
+            place[order] = np.cumsum(new) - 1
+            example = order[new]
+            distinct = hashes[example].tolist()
+            unseen = [i for i, h in enumerate(distinct) if h not in known]
+            data = words.data.tobytes()
+            for start in range(0, len(unseen), 10_000):
+                part = unseen[start : start + 10_000]
+                spans = zip(words.starts[example[part]].tolist(), words.ends[example[part]].tolist(), strict=True)
+                learn([distinct[i] for i in part], [data[a:b].decode() for a, b in spans])
+            if unseen:
+                flat[:], ends[:] = [np.concatenate(flat)], [np.concatenate(ends)]
+            number = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[place]
+            begin = ends[0][number]
+            length = ends[0][number + 1] - begin
+            total = np.append(0, np.cumsum(length))
+            yield flat[0][ranges(begin, length)], np.diff(total[words.first])
 
     return encode
 
 
-def _texts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[tuple[pa.Array, list[str]]]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            part = batch.slice(start, rows)
-            yield part["doc_id"], [text or "" for text in part["text"].to_pylist()]
-
-
 def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encode every text (null: empty), end each document with ``end_id``, and write the format to ``path``.
 
     ``tokenizer`` is the tokenizer's JSON.  Documents without an id come first; equal ids are
-    ordered by text.
+    ordered by their tokens.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = text_encoder(tokenizer)
+        for batch in batches:
+            packed = []
+            for ids, sizes in encode(batch["text"]):
+                packed += [pack(np.append(own, end_id)) for own in np.split(ids, np.cumsum(sizes)[:-1])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "ids"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, total = text_encoder(tokenizer), np.zeros(end_id + 1, np.int64)
-        for _, part in _texts(batches):
-            ids, _ = encode(part)
-            found = np.bincount(ids, minlength=len(total))
-            found[: len(total)] += total
-            found[end_id] += len(part)
-            total = found
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                ids = np.concatenate([unpack(own.as_buffer().to_pybytes()) for own in batch["ids"].slice(start, 1000)])
+                found = np.bincount(ids, minlength=len(total))
+                found[: len(total)] += total
+                total = found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "count"])
 
-    totals = texts.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).collect()
+    encoded = materialize(texts.mapInArrow(tokens, "doc_id long, ids binary"))
+    totals = encoded.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).collect()
     counts = np.zeros(max([end_id, *(r["id"] for r in totals)]) + 1, np.int64)  # as long as the vocabulary at most
     counts[[r["id"] for r in totals]] = [r["count"] for r in totals]
     lengths = code_lengths(counts)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, code, part, offset = text_encoder(tokenizer), Code(lengths), TaskContext.get().partitionId(), 0
-        doc_ids, counts, ids, size = [], [], [], 0
+        code, part, offset = Code(lengths), TaskContext.get().partitionId(), 0
+        doc_ids, ids, size = [], [], 0
 
         def block() -> pa.RecordBatch:
             bits, checkpoints = code.encode(np.concatenate(ids))
-            row = [part, offset, size, doc_ids, pack(np.concatenate(counts)), bits.tobytes(), pack(checkpoints)]
+            row = [part, offset, size, doc_ids, pack(np.array([len(own) for own in ids])), bits.tobytes(), pack(checkpoints)]
             types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 3]
             names = [field.split()[0] for field in _BLOCK.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
-        for own, texts in _texts(batches):
-            found, sizes = encode(texts)
-            ids.append(np.insert(found, np.cumsum(sizes), end_id))
-            counts.append(sizes + 1)
-            doc_ids += own.to_pylist()
-            size += len(ids[-1])
-            if size >= BLOCK_TOKENS:
-                yield block()
-                doc_ids, counts, ids, offset, size = [], [], [], offset + size, 0
+        for batch in batches:
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+                doc_ids.append(doc_id)
+                ids.append(unpack(own))
+                size += len(ids[-1])
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    doc_ids, ids, offset, size = [], [], offset + size, 0
         if doc_ids:
             yield block()
 
@@ -131,7 +156,7 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int
         f"{path}/codes"
     )
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = texts.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = encoded.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(blocks, _BLOCK).write.parquet(f"{path}/blocks")
 
 
