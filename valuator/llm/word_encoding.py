@@ -28,7 +28,7 @@ from valuator.llm.tables import stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-CHUNK_CHARS = 3_000_000
+CHUNK_CHARS = 5_000_000
 _APART = b"\xff"  # no UTF-8 text holds this byte
 _SENT = "chunk long, bucket int, numbers binary, words binary, doc_ids array<long>, counts binary, places binary"
 _BACK = "chunk long, numbers binary, ids binary, lengths binary, doc_ids array<long>, counts binary, places binary"
