@@ -7,8 +7,8 @@ to their probability Jaccard similarity.  Arrivals are drawn in time order and s
 which all registers have been hit, so most shingles draw only once.
 
 Equal texts are merged first.  Bands of registers then propose pairs, and the Jaccard similarity
-of the whole shingle sets decides.  In a band bucket every text is first compared with the
-smallest one; texts that are still in different groups are then compared with one another, so
+of the whole shingle sets decides.  In a band bucket every text is first compared with the few
+that meet most others over all bands; texts that are still in different groups are then compared with one another, so
 no link that could join two groups is missed and no group is expanded into all its pairs.
 """
 
@@ -28,6 +28,7 @@ from valuator.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
+LEADERS = 4
 
 
 def document_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,9 +164,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     texts = materialize(sketches.groupBy("words").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     buckets = texts.select("node", F.explode("bands").alias("band"))
     bucket = Window.partitionBy("band")
-    stars = buckets.withColumns({"leader": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
-    shared = materialize(stars.where("leader < last"))
-    pairs = shared.where("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    shared = materialize(buckets.withColumn("size", F.count("*").over(bucket)).where("size > 1"))
+    # The texts nearest to most others meet the most of them; compare each bucket with its best few.
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    place = F.row_number().over(bucket.orderBy(F.desc("met"), "node"))
+    leaders = shared.join(met, "node").withColumn("place", place).where(F.col("place") <= LEADERS)
+    stars = shared.select("band", "node").join(leaders.select("band", F.col("node").alias("leader")), "band").where("node <> leader")
+    pairs = materialize(stars.selectExpr("least(node, leader) as a", "greatest(node, leader) as b").distinct())
     sets = _shingle_sets(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
             shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"
