@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuator.llm.components import connected_components
+from valuator.llm.packing import ranges
 from valuator.llm.tables import stored
 from valuator.llm.wordbytes import Words, mix, shingle_hashes, split_words
 from valuator.session import materialize
@@ -29,6 +30,7 @@ from valuator.session import materialize
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
 LEADERS = 4
+BLOCK_TEXTS = 4096
 
 
 def document_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,6 +154,43 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def _links_within(members: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs (a, b) of different parts in each band bucket; only the links leave the tasks.
+
+    ``members`` has band, size (of the bucket), node, part and shingles.  A bucket of more than
+    ``BLOCK_TEXTS`` texts is dealt out in blocks, and every two blocks meet in a task of their own.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.xxhash64("band", F.least(k, own), F.greatest(k, own)))
+    bins = 16 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = members.select(F.explode(meets).alias("cell"), "node", "part", "shingles").withColumn("bin", F.pmod("cell", F.lit(bins)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell")
+        cell, node, part = (table[c].to_numpy() for c in ("cell", "node", "part"))
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"]]
+        edges, left, right = np.flatnonzero(np.diff(cell, prepend=cell[:1] - 1, append=cell[-1:] + 1)), [], []
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            own = sets[start:stop]
+            sizes = np.array([len(s) for s in own])
+            text = np.repeat(np.arange(len(own)), sizes)
+            _, term = np.unique(np.concatenate(own), return_inverse=True)
+            holders = text[np.argsort(term, kind="stable")]  # texts by term
+            count = np.bincount(term)
+            first, ends = np.cumsum(count) - count, np.cumsum(sizes)
+            for i in range(len(own) - 1):
+                terms = term[ends[i] - sizes[i] : ends[i]]
+                common = np.bincount(holders[ranges(first[terms], count[terms])], minlength=len(own))[i + 1 :]
+                close = common >= similarity * (sizes[i] + sizes[i + 1 :] - common)
+                found = start + i + 1 + np.flatnonzero(close & (common > 0) & (part[start + i + 1 : stop] != part[start + i]))
+                left += [node[start + i]] * len(found)
+                right += node[found].tolist()
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+    return cells.groupBy("bin").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Per row: doc_id and class_id, the smallest doc_id of its group of near-duplicates.
 
@@ -179,13 +218,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     sets = materialize(sets.dropDuplicates(["node"]))
     links = materialize(_similar(pairs, sets, similarity))
     groups = connected_components(links)
-    # Texts of one bucket that are still apart: compare each with those of other groups.
+    # Texts of one bucket that are still apart are compared with one another.
     placed = shared.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
-    spread = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = materialize(placed.join(spread.select("band"), "band", "left_semi"))
-    others = apart.select("band", F.col("node").alias("b"), F.col("part").alias("part_b"))
-    crossing = apart.withColumnRenamed("node", "a").join(others, "band").where("a < b and part <> part_b")
-    more = materialize(_similar(crossing.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), sets, similarity))
+    spread = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size"))
+    apart = placed.join(spread.where("low < high").select("band", "size"), "band")
+    more = materialize(_links_within(apart.join(sets, "node"), similarity))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     classes = texts.select("words", "node").join(groups, "node", "left")
