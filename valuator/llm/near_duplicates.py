@@ -8,8 +8,9 @@ which all registers have been hit, so most shingles draw only once.
 
 Equal texts are merged first.  Bands of registers then propose pairs, and the Jaccard similarity
 of the whole shingle sets decides.  In a band bucket every text is first compared with the few
-that meet most others over all bands; texts that are still in different groups are then compared with one another, so
-no link that could join two groups is missed and no group is expanded into all its pairs.
+that meet most others over all bands.  Texts that are still in different groups are then compared
+with one another inside the tasks, so no link that could join two groups is missed and no group
+is expanded into rows for all its pairs.
 """
 
 from __future__ import annotations

@@ -15,13 +15,14 @@ def pack(values: np.ndarray) -> bytes:
         kind = 3 if low < 0 or high >= 1 << 32 else 0 if high < 1 << 8 else 1 if high < 1 << 16 else 2
     else:
         kind = 4 if values.dtype == np.float32 else 5
-    planes = values.astype(_KINDS[kind]).view(np.uint8).reshape(len(values), -1).T
+    planes = values.astype(_KINDS[kind]).view(np.uint8).reshape(len(values), _KINDS[kind].itemsize).T
     return bytes([kind]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
     kind = _KINDS[data[0]]
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(kind.itemsize, -1)
+    flat = np.frombuffer(zstandard.decompress(data[1:]), np.uint8)
+    planes = flat.reshape(kind.itemsize, len(flat) // kind.itemsize)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
