@@ -19,7 +19,7 @@ def sale_ts_sql(date_col: str = "date") -> str:
     """SQL for the UTC timestamp named by a sale-date text, null when invalid."""
     d = f"`{date_col}`"
     return (
-        f"CASE WHEN {d} RLIKE '{_SHAPE}' THEN try_to_timestamp("
+        f"CASE WHEN length({d}) = 15 AND {d} RLIKE '{_SHAPE}' THEN try_to_timestamp("
         f"concat(substr({d}, 1, 8), 'T', substr({d}, 10, 6), 'Z'), "
         f"'yyyyMMdd''T''HHmmssX') END"
     )
@@ -32,8 +32,11 @@ def sale_year_sql(date_col: str = "date") -> str:
 
 
 def construction_age_sql(date_col: str = "date", built_col: str = "yr_built") -> str:
-    """SQL for sale year minus construction year; negative when sold before completion."""
-    return f"({sale_year_sql(date_col)}) - `{built_col}`"
+    """SQL for sale year minus construction year; negative when sold before completion.
+
+    Null when the difference is out of the integer range.
+    """
+    return f"try_subtract({sale_year_sql(date_col)}, `{built_col}`)"
 
 
 def renovation_age_sql(
@@ -45,7 +48,7 @@ def renovation_age_sql(
     missing years, so the age is null only when both years are missing.
     """
     return (
-        f"({sale_year_sql(date_col)}) - greatest(`{built_col}`, nullif(`{renovated_col}`, 0))"
+        f"try_subtract({sale_year_sql(date_col)}, greatest(`{built_col}`, nullif(`{renovated_col}`, 0)))"
     )
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 # A decimal or exponent literal: optional sign, digits with an optional point (or a point
 # and digits), optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

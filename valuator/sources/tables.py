@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuator.session import spread
-
 SALES = "house_sales"
 CSV_LINES = "sale_csv_lines"
 REQUESTS = "price_requests"
@@ -19,6 +17,6 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Lazily scan ``<base_dir>/<name>.parquet``; later projections and filters reach the scan.
 
-    A table that lands in fewer scan partitions than there are cores is spread first.
+    The scan's own partitions are kept: no shuffle comes before the first operator.
     """
-    return spread(spark.read.parquet(table_path(base_dir, name)))
+    return spark.read.parquet(table_path(base_dir, name))
