@@ -187,4 +187,5 @@ def test_model_comes_near_the_entropy_of_held_out_texts(spark, documents):
     assert held and all(r["n_tokens"] == 81 for r in rows)
     entropy = np.log10(4) + 2.5 * np.log10(6)  # a word is one to four of six syllables
     assert sum(r["score"] for r in held) > -1.15 * entropy * sum(r["n_tokens"] for r in held)
+    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
     assert {r["doc_id"] for r in score_texts(documents).where("n_tokens = 1").collect()} == {1, 2, 11}
