@@ -187,5 +187,16 @@ def test_model_comes_near_the_entropy_of_held_out_texts(spark, documents):
     assert held and all(r["n_tokens"] == 81 for r in rows)
     entropy = np.log10(4) + 2.5 * np.log10(6)  # a word is one to four of six syllables
     assert sum(r["score"] for r in held) > -1.15 * entropy * sum(r["n_tokens"] for r in held)
-    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
     assert {r["doc_id"] for r in score_texts(documents).where("n_tokens = 1").collect()} == {1, 2, 11}
+
+
+def test_model_beats_word_counts_where_words_follow_from_each_other(spark):
+    rng, names, rows = random.Random(8), _words(12, 40).split(), []
+    for i in range(300):
+        at, text = rng.randrange(40), []
+        for _ in range(80):
+            text.append(names[at])
+            at = (at + rng.choice([1, 7])) % 40
+        rows.append((i, " ".join(text)))
+    held = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r["held_out"]]
+    assert sum(r["score"] for r in held) > 0.5 * sum(r["base_score"] for r in held)
