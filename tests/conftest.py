@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from valuator.session import local_session
+from valuator.session import WORK_DIR_CONF, local_session
 
 
 def data_root() -> str:
@@ -22,6 +22,7 @@ def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="valuator-tests")
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="valuator-test-ckpt-"))
+    session.conf.set(WORK_DIR_CONF, tempfile.mkdtemp(prefix="valuator-test-work-"))  # no models of earlier runs
     yield session
     session.stop()
 

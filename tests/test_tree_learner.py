@@ -8,7 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from valuator.operators import split
+from valuator.operators import metrics, split
+from valuator.operators import training as tr
 from valuator.plans import exploration
 
 
@@ -36,10 +37,12 @@ def test_one_split_on_grade_matches_exhaustive_search(spark, sf0001):
     assert math.isclose(preds[0], left_mean, rel_tol=1e-9) and math.isclose(preds[1], right_mean, rel_tol=1e-9)
 
 
-def test_histogram_budget_follows_the_heap(spark):
-    from valuator.operators.training import _memory_mb, histogram_budget_mb
-
-    assert _memory_mb("1g") == 1024 and _memory_mb("512m") == 512 and _memory_mb("2048k") == 2
-    budget = histogram_budget_mb(spark)
-    heap = _memory_mb(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
-    assert 16 <= budget <= 1024 and budget <= max(16, heap / 4)
+def test_forest_does_not_depend_on_the_layout_of_its_input(spark, sf0001):
+    rows = exploration.sales(spark, sf0001)
+    held = split.labelled(split.holdout_rows(rows))
+    settings = tr.ForestSettings(num_trees=5)
+    r2 = []
+    for layout in (rows.coalesce(1), rows.orderBy("price").repartition(13)):
+        model = tr.fit_price_pipeline(tr.labelled_training_rows(layout), settings)
+        r2.append(metrics.r2_score(tr.predict(model, held, ["price"])).first()["r2"])
+    assert round(r2[0], 4) == round(r2[1], 4)

@@ -6,18 +6,20 @@ default the folds share feature stages fitted once on all training rows, and onl
 is tuned; with the zipcode rank as an input, every stage is refitted inside each fold so
 labels of a validation fold never reach its ranks.
 
-Forest training is Spark ML's distributed tree learner; the input is cached once per fit
-and laid out in about one partition per core (see ``fit_to_cores``).
+Forest training is Spark ML's distributed tree learner.  Its random draws depend on the order
+and partitions of the rows and on the memory for histograms, so all three are fixed by
+``ForestSettings`` and never follow the session's cores or heap.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import mean, pstdev
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -30,6 +32,8 @@ from valuator.session import checkpoint_dir
 FOLD = "fold"
 PREDICTION = "prediction"
 CANDIDATE_TREES = (20, 40)
+FOREST_MEMORY_CONF = "spark.valuator.forestMemoryMb"
+FOREST_PARTITIONS_CONF = "spark.valuator.forestPartitions"
 
 
 @dataclass(frozen=True)
@@ -43,42 +47,22 @@ class ForestSettings:
     min_instances_per_node: int = 1
     feature_subset: str = "onethird"
     seed: int = 42
-    # Histogram memory per training task; None sizes it from the executor heap (see
-    # ``histogram_budget_mb``).  Larger groups of nodes per pass mean fewer passes.
-    max_memory_mb: int | None = None
+    # Histogram memory of each training task.  The default suits a 1 GB heap with 8 tasks; more
+    # memory means fewer passes over the data.
+    max_memory_mb: int = 32
+    # Partitions of the training rows: about one for each core works best for deep trees.
+    partitions: int = 8
 
 
-_UNITS = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-
-
-def _memory_mb(text: str) -> float:
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in _UNITS:
-        return float(text[:-1]) * _UNITS[text[-1]]
-    return float(text) / (1024 * 1024)
-
-
-def histogram_budget_mb(spark: SparkSession, share: float = 0.25, cap: int = 1024, floor: int = 16) -> int:
-    """Split-histogram memory per training task that fits the heap of one executor.
-
-    Every concurrently running task holds its own histograms for the nodes split in one pass,
-    so the budget is a share of the executor heap divided by its task slots (in local mode
-    the driver heap and all local cores).
-    """
-    sc = spark.sparkContext
-    conf = sc.getConf()
-    if sc.master.startswith("local"):
-        heap, slots = conf.get("spark.driver.memory", "1g"), sc.defaultParallelism
-    else:
-        cores = int(conf.get("spark.executor.cores", "1"))
-        heap, slots = conf.get("spark.executor.memory", "1g"), cores // int(conf.get("spark.task.cpus", "1"))
-    budget = int(_memory_mb(heap) * share / max(slots, 1))
-    return max(floor, min(cap, budget))
+def configured(spark: SparkSession, **changes: object) -> ForestSettings:
+    """The default settings with the session's ``spark.valuator.forest*`` values and ``changes``."""
+    memory = int(spark.conf.get(FOREST_MEMORY_CONF, str(ForestSettings.max_memory_mb)))
+    partitions = int(spark.conf.get(FOREST_PARTITIONS_CONF, str(ForestSettings.partitions)))
+    return replace(ForestSettings(max_memory_mb=memory, partitions=partitions), **changes)
 
 
 def forest(settings: ForestSettings = ForestSettings(), features_col: str = feat.FEATURES) -> RandomForestRegressor:
     """An unfitted regression forest (bootstrap sampling with replacement)."""
-    memory = settings.max_memory_mb or histogram_budget_mb(SparkSession.active())
     return RandomForestRegressor(
         featuresCol=features_col,
         labelCol=S.LABEL,
@@ -94,25 +78,16 @@ def forest(settings: ForestSettings = ForestSettings(), features_col: str = feat
         seed=settings.seed,
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=memory,
+        maxMemoryInMB=settings.max_memory_mb,
     )
 
 
-def fit_to_cores(df: DataFrame) -> DataFrame:
-    """Lay a training input out in about one partition per core.
+def lay_out(df: DataFrame, partitions: int) -> DataFrame:
+    """The rows in an order and in partitions that depend on their values only.
 
-    The tree learner builds histograms for every open node in every partition on each pass,
-    so deep trees pay per partition: far more partitions than cores multiplies that work
-    (16 partitions on 8 cores took 2.4x as long as 8), and fewer leaves cores idle.  Small
-    inputs are spread; large ones are coalesced without a shuffle.
+    All columns are hashed, so a key with many rows does not fill one partition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts < cores:
-        return df.repartition(cores)
-    if parts > 2 * cores:
-        return df.coalesce(cores)
-    return df
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def r2_evaluator() -> RegressionEvaluator:
@@ -124,20 +99,11 @@ def labelled_training_rows(sales: DataFrame) -> DataFrame:
     return split.labelled(split.training_rows(sales)).withColumn(FOLD, split.fold_of(S.KEY))
 
 
-def fit_forest_on_features(featurized: DataFrame, settings: ForestSettings = ForestSettings()):
-    """Fit a forest on an already featurised, labelled table."""
-    checkpoint_dir(featurized.sparkSession)
-    data = fit_to_cores(featurized.select(feat.FEATURES, S.LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return forest(settings).fit(data)
-    finally:
-        data.unpersist()
-
-
-def fit_price_pipeline(train: DataFrame, settings: ForestSettings = ForestSettings(), with_rank: bool = False) -> PipelineModel:
+def fit_price_pipeline(train: DataFrame, settings: ForestSettings | None = None, with_rank: bool = False) -> PipelineModel:
     """Fit the feature stages and one forest on labelled training rows; one PipelineModel."""
     checkpoint_dir(train.sparkSession)
-    base = fit_to_cores(train).persist(StorageLevel.MEMORY_AND_DISK)
+    settings = settings or configured(train.sparkSession)
+    base = lay_out(train, settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         features = feat.fit_feature_pipeline(base, with_rank)
         featurized = features.transform(base).select(feat.FEATURES, S.LABEL).persist(StorageLevel.MEMORY_AND_DISK)
@@ -168,50 +134,48 @@ def _best(mean_r2: dict[int, float]) -> int:
 def tune_forest(
     train: DataFrame,
     candidates: tuple[int, ...] = CANDIDATE_TREES,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings | None = None,
     folds: int = split.NUM_FOLDS,
 ) -> TunedModel:
     """Fit features once on all labelled training rows, cross-validate the forest size on
-    key-derived folds, and refit the winner on all rows (a ``CrossValidator`` stage)."""
+    key-derived folds, and refit the winner on all rows (a ``CrossValidatorModel`` stage)."""
     spark = train.sparkSession
     checkpoint_dir(spark)
-    base = fit_to_cores(train).persist(StorageLevel.MEMORY_AND_DISK)
+    settings = settings or configured(spark)
+    base = lay_out(train, settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         features = feat.fit_feature_pipeline(base)
         featurized = (
             features.transform(base).select(feat.FEATURES, S.LABEL, FOLD).persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
+            evaluator, fold_r2 = r2_evaluator(), []
+            for f in range(folds):  # each forest is dropped once it is scored
+                fit_rows, held = featurized.where(F.col(FOLD) != f), featurized.where(F.col(FOLD) == f)
+                for trees in candidates:
+                    model = forest(replace(settings, num_trees=trees)).fit(fit_rows)
+                    fold_r2.append((trees, f, float(evaluator.evaluate(model.transform(held)))))
+            scores = {trees: [r2 for t, _, r2 in fold_r2 if t == trees] for trees in candidates}
+            mean_r2 = {trees: mean(values) for trees, values in scores.items()}
+            best = _best(mean_r2)
             rf = forest(settings)
+            winner = forest(replace(settings, num_trees=best)).fit(featurized)
+            tuned = CrossValidatorModel(winner, list(mean_r2.values()), None, [pstdev(v) for v in scores.values()])
             grid = ParamGridBuilder().addGrid(rf.numTrees, list(candidates)).build()
-            cv = CrossValidator(
-                estimator=rf,
-                estimatorParamMaps=grid,
-                evaluator=r2_evaluator(),
-                numFolds=folds,
-                foldCol=FOLD,
-                parallelism=len(candidates),
-                collectSubModels=True,
-                seed=settings.seed,
-            )
-            cv_model: CrossValidatorModel = cv.fit(featurized)
-            fold_r2 = []
-            evaluator = r2_evaluator()
-            for f in range(folds):
-                held = featurized.where(F.col(FOLD) == f)
-                for j, params in enumerate(grid):
-                    trees = params[rf.numTrees]
-                    sub = cv_model.subModels[f][j]
-                    fold_r2.append((trees, f, float(evaluator.evaluate(sub.transform(held)))))
-            mean_r2 = {params[rf.numTrees]: float(m) for params, m in zip(grid, cv_model.avgMetrics)}
-            # Fold models are not kept in the saved model.
-            slim = CrossValidatorModel(cv_model.bestModel, avgMetrics=list(cv_model.avgMetrics), stdMetrics=list(cv_model.stdMetrics))
-            slim = cv_model._copyValues(slim)
+            for param, value in (
+                (tuned.estimator, rf),
+                (tuned.estimatorParamMaps, grid),
+                (tuned.evaluator, evaluator),
+                (tuned.numFolds, folds),
+                (tuned.foldCol, FOLD),
+                (tuned.seed, settings.seed),
+            ):
+                tuned.set(param, value)
         finally:
             featurized.unpersist()
     finally:
         base.unpersist()
-    return TunedModel(PipelineModel(stages=[*features.stages, slim]), fold_r2, mean_r2, _best(mean_r2))
+    return TunedModel(PipelineModel(stages=[*features.stages, tuned]), fold_r2, mean_r2, best)
 
 
 def tuning_summary(model: PipelineModel) -> tuple[dict[int, float], int]:
@@ -228,7 +192,7 @@ def tuning_summary(model: PipelineModel) -> tuple[dict[int, float], int]:
 def cross_validate_refitting_features(
     train: DataFrame,
     candidates: tuple[int, ...] = CANDIDATE_TREES,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings | None = None,
     folds: int = split.NUM_FOLDS,
     with_rank: bool = True,
 ) -> list[tuple[int, int, float]]:
@@ -236,7 +200,8 @@ def cross_validate_refitting_features(
     was fitted on the other folds only."""
     spark = train.sparkSession
     checkpoint_dir(spark)
-    base = fit_to_cores(train).persist(StorageLevel.MEMORY_AND_DISK)
+    settings = settings or configured(spark)
+    base = lay_out(train, settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     evaluator = r2_evaluator()
     out = []
     try:
@@ -248,8 +213,7 @@ def cross_validate_refitting_features(
             held_feats = features.transform(held).select(feat.FEATURES, S.LABEL).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 for trees in candidates:
-                    s = ForestSettings(**{**settings.__dict__, "num_trees": trees})
-                    model = forest(s).fit(fit_feats)
+                    model = forest(replace(settings, num_trees=trees)).fit(fit_feats)
                     out.append((trees, f, float(evaluator.evaluate(model.transform(held_feats)))))
             finally:
                 fit_feats.unpersist()

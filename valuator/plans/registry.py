@@ -4,8 +4,10 @@ A scoring job loads the model trained on the same sales files if one was saved,
 and saves it otherwise, so the model is fitted once and loaded once per job or stream.
 Models live under the work root (see ``valuator.session``), never in the data folder.
 
-The key hashes each input file's path, length and modification time (listed by Spark's
-``binaryFile`` source without reading contents), so rewritten data gets a new model.  A
+``spark.valuator.modelPath`` names a saved model to score with instead.
+
+The key hashes the forest settings and each input file's path, length and modification time
+(listed by Spark's ``binaryFile`` source without reading contents), so rewritten data gets a new model.  A
 model is saved to its own folder and only then announced by a small marker folder holding
 its name; readers take the newest announced model, so a concurrent or interrupted save is
 never loaded half-written.
@@ -16,7 +18,6 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -27,7 +28,8 @@ from valuator.session import work_root
 
 # Part of every model key: change it whenever the stages of the price model change, so models
 # saved by an older layout are not loaded.
-MODEL_VERSION = "price-forest-v2"
+MODEL_VERSION = "price-forest-v3"
+MODEL_PATH_CONF = "spark.valuator.modelPath"
 
 
 def _fingerprint(spark: SparkSession, sales: DataFrame) -> str:
@@ -37,7 +39,7 @@ def _fingerprint(spark: SparkSession, sales: DataFrame) -> str:
         if files
         else []
     )
-    h = hashlib.sha1(MODEL_VERSION.encode())
+    h = hashlib.sha1(f"{MODEL_VERSION}|{tr.configured(spark)}|{tr.CANDIDATE_TREES}".encode())
     for row in sorted(listing, key=lambda r: r["path"]):
         h.update(f"{row['path']}|{row['length']}|{row['modificationTime']}".encode())
     return h.hexdigest()[:20]
@@ -76,21 +78,18 @@ def latest_model(spark: SparkSession, sales: DataFrame, kind: str = TUNED) -> Pi
         return None
 
 
-def load_or_fit(
-    spark: SparkSession, sales: DataFrame, kind: str, fit: Callable[[], PipelineModel]
-) -> PipelineModel:
-    """The newest saved model of ``kind`` for these sales; ``fit()`` and saved first when absent."""
-    model = latest_model(spark, sales, kind)
-    if model is not None:
-        return model
-    return PipelineModel.load(save_model(spark, sales, fit(), kind))
-
-
 def save_price_model(spark: SparkSession, sales: DataFrame, model: PipelineModel) -> str:
     """Save a tuned price model as the newest for these sales."""
     return save_model(spark, sales, model, TUNED)
 
 
 def load_or_train_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel:
-    """The saved tuned model for these sales; trained, tuned and saved first when absent."""
-    return load_or_fit(spark, sales, TUNED, lambda: tr.tune_forest(tr.labelled_training_rows(sales)).model)
+    """The model at ``spark.valuator.modelPath``; without that setting the tuned model saved for
+    these sales and settings, which is trained, tuned and saved first when absent."""
+    named = spark.conf.get(MODEL_PATH_CONF, None)
+    if named:
+        return PipelineModel.load(named)
+    model = latest_model(spark, sales)
+    if model is not None:
+        return model
+    return PipelineModel.load(save_price_model(spark, sales, tr.tune_forest(tr.labelled_training_rows(sales)).model))
