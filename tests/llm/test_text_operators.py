@@ -180,6 +180,18 @@ def test_toxic_sentences_are_learned_from_document_labels(spark, documents, empt
     assert score_toxicity(documents, fit_toxicity(empty.selectExpr("doc_id", "text", "1 as toxic"))).where("score > 0.5").count() == 0
 
 
+def test_every_telling_word_is_used_and_copies_count_once(spark):
+    rows = [(i, _words(i, 20) + (" grumblesnark" if i % 10 == 0 else ""), int(i % 10 == 0)) for i in range(300)]
+    long = " ".join(f"{i:x}zq" for i in range(6000))
+    schema = "doc_id long, text string, toxic int"
+    model = fit_toxicity(spark.createDataFrame(rows + [(1000 + i, f"{long} {i}", 1) for i in range(40)], schema))
+    new = spark.createDataFrame([(1, _words(5000, 20) + " grumblesnark"), (2, _words(5001, 20))], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(new, model).collect()}
+    assert len(model.weights) > 6000 and scores[1] > 0.5 > scores[2]
+    once, often = (fit_toxicity(spark.createDataFrame(rows + [(1000 + i, long, 1) for i in range(n)], schema)) for n in (1, 40))
+    assert (once.slots == often.slots).all()
+
+
 def test_model_comes_near_the_entropy_of_held_out_texts(spark, documents):
     frame = spark.createDataFrame([(i, _words(i, 80)) for i in range(300)], "doc_id long, text string")
     rows = score_texts(frame).collect()

@@ -2,9 +2,10 @@
 
 Multiple-instance learning: each sentence gets a logistic score from its words and word
 beginnings, a document's score is the noisy-or of its sentences (1 minus the product of
-1 - score), and the weights are fitted to document labels only.  Features are chosen from
-counts over all labelled training documents; the weights are then fitted on at most
-``max_fit_documents`` of them, chosen by a hash of the id.
+1 - score), and the weights are fitted to document labels only.  Every feature that points to
+toxic documents by its counts over all labelled texts is used; equal texts count once there, so
+copies of one document do not make its words evidence.  The weights are then fitted on at most
+``max_fit_documents`` documents, chosen by a hash of the id.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from valuator.llm.tables import stored
 from valuator.llm.wordbytes import Words, distinct, mix, split_words
+from valuator.session import materialize
 
 BUCKETS = 1 << 20
 PREFIXES = (None, 4, 5, 6, 7, 8)
@@ -102,33 +104,31 @@ def _bags(labelled: DataFrame, slots: np.ndarray, none: int) -> DataFrame:
 
 
 def fit_toxicity(
-    labelled: DataFrame, max_features: int = 4096, max_fit_documents: int = 40_000, steps: int = 200, penalty: float = 0.02
+    labelled: DataFrame, max_fit_documents: int = 40_000, steps: int = 200, penalty: float = 0.02
 ) -> ToxicityModel:
     """Fit sentence weights to ``labelled`` (doc_id, text, toxic 0 or 1; other labels are left out).
 
     With no document of one class, every score is 0.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")
+    labelled = materialize(
+        labelled.where(F.col("toxic").isin(0, 1)).select(
+            "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")
+        )
     )
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    sizes = labelled.groupBy("toxic").agg(F.count("*").alias("documents"), F.countDistinct(F.md5("text")).alias("texts")).collect()
+    texts = {r["toxic"]: r["texts"] for r in sizes}
     none = np.full(BUCKETS, 0, np.int32)
-    if len(sizes) < 2:
+    if len(texts) < 2:
         return ToxicityModel(none, np.zeros(1, np.float32), -50.0)
-    odds = F.log((F.col("toxic") + 0.5) * (sizes[0] + 1) / ((F.col("clean") + 0.5) * (sizes[1] + 1)))
-    chosen = (
-        feature_counts(labelled)
-        .where((F.col("toxic") >= 3) & (odds > 1))
-        .select("feature", (F.col("toxic") * odds).alias("gain"))
-        .where("gain > 5")
-        .orderBy(F.desc("gain"), "feature")
-        .limit(max_features)
-        .collect()
+    odds = F.log((F.col("toxic") + 0.5) * (texts[0] + 1) / ((F.col("clean") + 0.5) * (texts[1] + 1)))
+    telling = feature_counts(labelled.select("text", "toxic").distinct()).where(
+        (F.col("toxic") >= 3) & (odds > 1) & (F.col("toxic") * odds > 5)
     )
+    chosen = np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
     count = len(chosen)
     slots = np.full(BUCKETS, count, np.int32)
-    slots[[r["feature"] for r in chosen]] = np.arange(count)
-    share = min(1.0, max_fit_documents / sum(sizes.values()))
+    slots[chosen] = np.arange(count)
+    share = min(1.0, max_fit_documents / sum(r["documents"] for r in sizes))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     bags = _bags(sample, slots, count).collect()
     weights, bias = _fit_noisy_or(bags, count, steps, penalty)
