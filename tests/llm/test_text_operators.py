@@ -111,6 +111,15 @@ def test_near_duplicates_share_a_class(documents, empty):
     assert near_duplicate_classes(empty).count() == 0
 
 
+def test_repeated_lines_do_not_keep_near_duplicates_apart(spark):
+    rows = []
+    for i in range(0, 40, 2):
+        text = _words(200 + i, 100)
+        rows += [(i, text), (i + 1, text + (" " + " ".join(text.split()[-10:])) * 40)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 def test_leaks_are_found_whole_and_clean_texts_are_not(spark, documents, texts, empty):
     items = [(1, _words(1, 60), ""), (2, _words(4, 30), _words(77, 8)), (3, "", None), (4, _words(90, 40), "")]
     items = spark.createDataFrame(items, "item_id long, question string, answer string")

@@ -6,11 +6,15 @@ keeps the shingle that hit it first.  Two documents agree in a register with a p
 to their probability Jaccard similarity.  Arrivals are drawn in time order and stop at a time by
 which all registers have been hit, so most shingles draw only once.
 
+A text that repeats shingles gets a second sketch in which every shingle weighs 1.  There the
+probability Jaccard similarity is that of the plain shingle sets, so two texts that differ mainly
+in how often a line occurs still meet.
+
 Equal texts are merged first.  Bands of registers then propose pairs, and the Jaccard similarity
 of the whole shingle sets decides.  In a band bucket every text is first compared with the few
 that meet most others over all bands.  Texts that are still in different groups are then compared
-with one another inside the tasks, so no link that could join two groups is missed and no group
-is expanded into rows for all its pairs.
+with one another inside the tasks, so no link within a bucket that could join two groups is missed
+and no group is expanded into rows for all its pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from valuator.llm.components import connected_components
 from valuator.llm.packing import ranges
 from valuator.llm.tables import stored
-from valuator.llm.wordbytes import Words, mix, shingle_hashes, split_words
+from valuator.llm.wordbytes import Words, distinct, mix, shingle_hashes, split_words
 from valuator.session import materialize
 
 SHINGLE_WORDS = 5
@@ -90,6 +94,27 @@ def sketch(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int
     return out
 
 
+def _band_hashes(registers: np.ndarray) -> np.ndarray:
+    """One hash for each band of a text's registers (texts x bands)."""
+    registers = registers.reshape(-1, BANDS, BAND_ROWS)
+    total = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(registers), 1), np.uint64)
+    for k in range(BAND_ROWS):
+        total = mix(total * np.uint64(31) + registers[:, :, k])
+    return total.view(np.int64)
+
+
+def text_bands(words: Words) -> list[np.ndarray]:
+    """Distinct band hashes of each text, by shingle counts and by the plain shingle set; none without words."""
+    text, shingle, weight = document_shingles(words)
+    bands = list(_band_hashes(sketch(text, shingle, weight, words.texts, BANDS * BAND_ROWS)))
+    repeating = np.unique(text[weight > 1])
+    again = np.isin(text, repeating)
+    own, plain = np.searchsorted(repeating, text[again]), np.ones(np.count_nonzero(again))
+    for i, more in zip(repeating, _band_hashes(sketch(own, shingle[again], plain, len(repeating), BANDS * BAND_ROWS)), strict=True):
+        bands[i] = distinct(np.concatenate([bands[i], more]))
+    return [b if some else b[:0] for b, some in zip(bands, np.diff(words.first) > 0, strict=True)]
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """Per row: doc_id, words (a 128-bit hash of the word sequence) and band hashes (none without words)."""
 
@@ -97,19 +122,13 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
         for batch in batches:
             keys, bands = [], []
             for _, words in split_words(batch["text"], lower=True):
-                text, shingle, weight = document_shingles(words)
-                registers = sketch(text, shingle, weight, words.texts, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
-                total = np.arange(BANDS, dtype=np.uint64) + np.zeros((words.texts, 1), np.uint64)
-                for k in range(BAND_ROWS):
-                    total = mix(total * np.uint64(31) + registers[:, :, k])
+                bands += text_bands(words)
                 hashes = words.hashes()
                 place = np.arange(len(hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
                 for salt in (np.uint64(0x2545F491), np.uint64(0x4F6CDD1D)):
                     mixed = mix(hashes + mix(place.astype(np.uint64) + salt))
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
                     keys.append(sums[words.first[1:]] - sums[words.first[:-1]])
-                some = np.diff(words.first) > 0
-                bands += [b if s else [] for b, s in zip(total.view(np.int64), some, strict=True)]
             key = np.stack([np.concatenate(keys[0::2]), np.concatenate(keys[1::2])], 1) if keys else np.zeros((0, 2))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([k.tobytes() for k in key], pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
