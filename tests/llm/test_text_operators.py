@@ -128,6 +128,16 @@ def test_leaks_are_found_whole_and_clean_texts_are_not(spark, documents, texts,
     assert find_leaks(empty, items).count() == 0 and find_leaks(documents, items.limit(0)).count() == 0
 
 
+def test_items_with_one_changed_word_are_found(spark):
+    question, answer = _words(300, 30), _words(301, 4)
+    words, rest = (question + " " + answer).split(), _words(302, 25)
+    rows = [(i, " ".join([rest, *words[:i], "changed", *words[i + 1 :], rest])) for i in range(len(words))]
+    rows.append((100, rest))
+    items = spark.createDataFrame([(1, question, answer)], "item_id long, question string, answer string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert found == {(i, 1) for i in range(len(words))}
+
+
 def test_known_and_random_secrets(spark, empty):
     # All credentials here are made up for the test.
     texts = {

@@ -3,7 +3,9 @@
 The items are indexed by BM25.  Every passage of every document is a query: windows of words
 slide over the whole text, and block-max bounds (the largest weight a word has in a block of
 items) rule out the blocks that cannot reach the threshold.  Items that do reach it are checked
-by the share of their question's and answer's word shingles found in the passage.
+by the share of their word shingles found in the passage: that of the whole item, or those of
+its question and its answer, which may stand apart.  Short parts have shorter shingles, down to
+single words, so one changed word does not hide a part of five words or more.
 
 Weights are divided by the item's score against itself, so one threshold suits all items.
 Items of similar length share a block, whose windows are twice as long as its longest item and
@@ -45,8 +47,8 @@ class ItemBlock:
 class ItemIndex:
     terms: np.ndarray
     item_ids: list[int | None]
-    parts: list[tuple[np.ndarray, np.ndarray]]
-    sizes: list[tuple[int, int]]
+    parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    sizes: list[tuple[int, int, int]]
     blocks: list[ItemBlock]
 
 
@@ -57,8 +59,13 @@ def _hashed(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+def _shingle_size(words: int) -> int:
+    """The longest shingle, up to ``SHINGLE_WORDS``, of which one changed word leaves four fifths."""
+    return min(SHINGLE_WORDS, max(1, (words + 1) // 6))
+
+
 def _shingles(words: np.ndarray) -> np.ndarray:
-    return distinct(shingle_hashes(words, min(SHINGLE_WORDS, max(1, len(words)))))
+    return distinct(shingle_hashes(words, _shingle_size(len(words))))
 
 
 def build_index(items: list) -> ItemIndex:
@@ -81,8 +88,9 @@ def build_index(items: list) -> ItemIndex:
         row_of_term = np.full(len(terms) + 1, len(own), np.int32)
         row_of_term[np.searchsorted(terms, own)] = np.arange(len(own))
         blocks.append(ItemBlock(rows[part[-1]][0], list(part), weights, row_of_term, weights.max(1)[row_of_term]))
-    parts = [(_shingles(questions[i]), _shingles(answers[i])) for _, i in rows]
-    sizes = [(len(questions[i]), len(answers[i])) for _, i in rows]
+    wholes = [(questions[i], answers[i], np.concatenate([questions[i], answers[i]])) for _, i in rows]
+    parts = [tuple(_shingles(part) for part in whole) for whole in wholes]
+    sizes = [tuple(_shingle_size(len(part)) for part in whole) for whole in wholes]
     return ItemIndex(terms, [items[i]["item_id"] for _, i in rows], parts, sizes, blocks)
 
 
@@ -114,12 +122,12 @@ def _leaks(index: ItemIndex, hashes: np.ndarray, first: np.ndarray, threshold: f
                 if key in found and found[key][0] >= score:
                     continue
                 passage = hashes[begin[w] : end[w]]
-                shares = [
-                    _share(part, shingle_hashes(passage, min(SHINGLE_WORDS, max(1, size))))
+                question, answer, whole = (
+                    _share(part, shingle_hashes(passage, size))
                     for part, size in zip(index.parts[item], index.sizes[item], strict=True)
-                ]
-                if min(shares) >= overlap:
-                    found[key] = (score, *shares, int(begin[w] - first[text[w]]))
+                )
+                if whole >= overlap or min(question, answer) >= overlap:
+                    found[key] = (score, question, answer, int(begin[w] - first[text[w]]))
     return found
 
 
@@ -141,7 +149,8 @@ def _close(
 def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.8) -> DataFrame:
     """One row per (document, benchmark item found in it), with its best-scoring passage.
 
-    ``items`` has item_id, question and answer; a missing answer counts as found.  Rows with a
+    ``items`` has item_id, question and answer; a missing answer counts as found.  A match needs
+    ``overlap`` of the whole item's shingles, or of both the question's and the answer's.  Rows with a
     null text hold no passage.  The index of up to ``SHARD_ITEMS`` items goes to every task;
     more items are searched in several passes over the documents.
     """
