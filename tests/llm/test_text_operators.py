@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+from corpus_pipeline import drop_benchmark_leaks, drop_toxic, keep_one_of_each_group
 from valuator.llm.compressed_ids import TOKENIZER, read_token_ids, write_token_ids
 from valuator.llm.decontamination import find_leaks
 from valuator.llm.huffman import Code, code_lengths
@@ -231,3 +232,18 @@ def test_model_beats_word_counts_where_words_follow_from_each_other(spark):
         rows.append((i, " ".join(text)))
     held = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r["held_out"]]
     assert sum(r["score"] for r in held) > 0.5 * sum(r["base_score"] for r in held)
+
+
+def test_stages_judge_rows_without_an_id_or_with_a_shared_one(spark, tmp_path):
+    item, copy = _words(400, 40) + ". " + _words(401, 9), _words(402, 50)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    clean = [(i, _words(i, 30) + (" grumblesnark" if i % 4 == 0 else "")) for i in range(400)]
+    odd = [(None, _words(500, 30) + " grumblesnark"), (None, item), (7001, item), (7001, copy), (7000, copy), (7000, copy), (None, copy), (7001, _words(501, 30))]
+    docs = spark.createDataFrame(odd, "doc_id long, text string")
+    kept = lambda frame: sorted(((r["doc_id"] or 0, r["text"]) for r in frame.collect()))
+    rest = lambda gone: sorted((i or 0, t) for k, (i, t) in enumerate(odd) if k not in gone)
+    assert kept(drop_benchmark_leaks(spark, docs, str(tmp_path))) == rest({1, 2})
+    assert kept(keep_one_of_each_group(spark, docs, str(tmp_path))) == rest({1, 3, 5, 6})
+    both = docs.union(spark.createDataFrame(clean, docs.schema))
+    assert kept(drop_toxic(spark, both, str(tmp_path)).where("doc_id is null or doc_id >= 7000")) == rest({0})

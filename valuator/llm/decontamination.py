@@ -154,15 +154,39 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.7, o
     null text hold no passage.  The index of up to ``SHARD_ITEMS`` items goes to every task;
     more items are searched in several passes over the documents.
     """
-    spark = documents.sparkSession
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    result = documents.sparkSession.createDataFrame([], SCHEMA)
+    for index in _indexes(items):
+        result = result.unionByName(_search(texts, index, threshold, overlap))
+    return result
+
+
+def without_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.8) -> DataFrame:
+    """The rows of ``documents`` in which ``find_leaks`` finds no item, each judged by its own text."""
+    for index in _indexes(items):
+        documents = _without(documents, index, threshold, overlap)
+    return documents
+
+
+def _without(documents: DataFrame, index: ItemIndex, threshold: float, overlap: float) -> DataFrame:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, bool)
+            for row, words in split_words(batch["text"], lower=True, bare=True):
+                if index.blocks:
+                    found = _leaks(index, words.hashes(), words.first, threshold, overlap)
+                    clean[np.array([row + text for text, _ in found], np.int64)] = False
+            yield batch.filter(pa.array(clean))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
+def _indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of up to about ``SHARD_ITEMS`` items each that together hold all items."""
     items = items.select("item_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("question", "answer")])
     shards = max(1, -(-items.count() // SHARD_ITEMS))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    result = spark.createDataFrame([], SCHEMA)
     for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(shards)) == shard)
-        result = result.unionByName(_search(texts, build_index(own.collect()), threshold, overlap))
-    return result
+        yield build_index(items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(shards)) == shard).collect())
 
 
 def _search(texts: DataFrame, index: ItemIndex, threshold: float, overlap: float) -> DataFrame:

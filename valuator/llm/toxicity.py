@@ -162,6 +162,30 @@ def _fit_noisy_or(bags: list, features: int, steps: int, penalty: float) -> tupl
     return theta[:-1], float(theta[-1])
 
 
+def _scores(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[str | None]]:
+    """Score of each text, and its worst sentence if that alone scores 0.5 or more."""
+    scores, worst = np.zeros(len(texts)), [None] * len(texts)
+    for row, words in split_words(texts, lower=True):
+        sentences, slot = sentence_of_word(words), model.slots[word_features(words)]
+        begins = np.flatnonzero(np.diff(sentences, prepend=-1))
+        word, kind = np.nonzero(slot != len(model.weights) - 1)
+        pairs = distinct(sentences[word].astype(np.int64) << 32 | slot[word, kind])
+        z = model.bias + np.bincount(pairs >> 32, model.weights[pairs & 0xFFFFFFFF], minlength=len(begins))
+        text = words.text_of_word()[begins]
+        total = np.bincount(text, np.logaddexp(0, z), minlength=words.texts)
+        total[np.diff(words.first) == 0] = np.logaddexp(0, model.bias)
+        scores[row : row + words.texts] = -np.expm1(-total)
+        finish = np.append(begins[1:], len(sentences)) - 1
+        top = np.flatnonzero(z >= 0)
+        for s in top[np.argsort(z[top], kind="stable")]:  # the highest score is written last
+            span = words.starts[begins[s]], words.ends[finish[s]]
+            worst[row + text[s]] = tuple(int(x - words.text_starts[text[s]]) for x in span)
+    for i, span in enumerate(worst):
+        if span:
+            worst[i] = texts[i].as_py().encode()[slice(*span)].decode()
+    return scores, worst
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: doc_id, score (0 to 1), worst_sentence (its text if it alone scores 0.5 or more).
 
@@ -170,25 +194,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, worst = np.zeros(batch.num_rows), [None] * batch.num_rows
-            for row, words in split_words(batch["text"], lower=True):
-                sentences, slot = sentence_of_word(words), model.slots[word_features(words)]
-                begins = np.flatnonzero(np.diff(sentences, prepend=-1))
-                word, kind = np.nonzero(slot != len(model.weights) - 1)
-                pairs = distinct(sentences[word].astype(np.int64) << 32 | slot[word, kind])
-                z = model.bias + np.bincount(pairs >> 32, model.weights[pairs & 0xFFFFFFFF], minlength=len(begins))
-                text = words.text_of_word()[begins]
-                total = np.bincount(text, np.logaddexp(0, z), minlength=words.texts)
-                total[np.diff(words.first) == 0] = np.logaddexp(0, model.bias)
-                scores[row : row + words.texts] = -np.expm1(-total)
-                finish = np.append(begins[1:], len(sentences)) - 1
-                top = np.flatnonzero(z >= 0)
-                for s in top[np.argsort(z[top], kind="stable")]:  # the highest score is written last
-                    span = words.starts[begins[s]], words.ends[finish[s]]
-                    worst[row + text[s]] = tuple(int(x - words.text_starts[text[s]]) for x in span)
-            for i, span in enumerate(worst):
-                if span:
-                    worst[i] = batch["text"][i].as_py().encode()[slice(*span)].decode()
+            scores, worst = _scores(batch["text"], model)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(scores), pa.array(worst, pa.string())], ["doc_id", "score", "worst_sentence"]
             )
@@ -198,6 +204,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``documents`` that score under 0.5, each judged by its own text."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], model)[0] < 0.5))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id", folds: int = HELD_OUT_FOLDS):
     """True for the rows kept out of training: crc32 of the id as text, modulo ``folds``, is 0."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds == 0
