@@ -155,6 +155,15 @@ def test_known_and_random_secrets(spark, empty):
     assert find_secrets(empty).count() == 0
 
 
+def test_sample_words_do_not_excuse_a_key_beside_them():
+    # All credentials here are made up for the test.
+    key = "zK8qLw3Rt9XvB2nM5pYc7"
+    for before in ("your_key=", "files/example/", "placeholder-"):
+        assert key not in redact(f"see {before}{key} here") and "[REDACTED]" in redact(before + key)
+    for sample in ("zK8qLw3Rt9XvEXAMPLEKEY", "files/example/some-page_2024", "your_key_goes_here_1234"):
+        assert redact(sample) == sample
+
+
 def test_best_matches_equal_a_full_sort(spark):
     rng = random.Random(5)
     rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 0.3]) for _ in range(6)]) for i in range(60)]

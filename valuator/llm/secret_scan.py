@@ -3,7 +3,8 @@
 Known forms are assignments to secret-like names, access keys and long hexadecimal strings.
 Other candidate strings are judged by the Shannon entropy of sliding windows, kept by adding the
 incoming and removing the outgoing character's count, against a threshold for the string's
-character class.  Strings of well-known harmless forms are let pass.
+character class.  Strings of well-known harmless forms are let pass.  A sample word such as
+"example" excuses only the random part that holds it, not a key that stands beside it.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ CLASSES = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-fA-F]+"), 3.2)
 ALLOWED = re.compile(
     r"(?ai:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"  # UUID
     r"|\d{4}-\d\d-\d\d[0-9T_-]*"  # date or time
-    r"|.*(example|placeholder|your[_-]|xxxx|0123456789|abcdefgh).*"  # documentation samples
     r"|[a-z]+([-_/][a-z]+)*[-_/]?\d{0,4})"  # words, paths and slugs with a short number
 )
+SAMPLE = re.compile(r"(?ai:example|placeholder|your[_-]|xxxx|0123456789|abcdefgh)")  # documentation samples
+SAMPLE_WORD = re.compile(r"(?ai:(?<![a-z0-9])(?:example|placeholder|your)(?![a-z0-9])[=/_-]*)")
 _PART = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 Span = tuple[int, int, int]
@@ -59,6 +61,12 @@ def random_spans(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _between_sample_words(text: str) -> list[tuple[int, str]]:
+    """The parts of a candidate string around whole sample words, each with its start."""
+    cuts = [m.span() for m in SAMPLE_WORD.finditer(text)]
+    return [(a, text[a:b]) for a, b in zip([0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(text)], strict=True)]
+
+
 def secret_spans(text: str) -> list[Span]:
     """All secrets of a text as (start, place in KINDS, end), in order; ends are exclusive."""
     spans = []
@@ -68,9 +76,15 @@ def secret_spans(text: str) -> list[Span]:
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(spans)
     for word in CANDIDATE.finditer(text):
-        if not word[0].isalpha() and not ALLOWED.fullmatch(word[0]):
-            for a, b in random_spans(word[0]):
-                a, b = word.start() + a, word.start() + b
+        if word[0].isalpha() or ALLOWED.fullmatch(word[0]):
+            continue
+        for at, part in _between_sample_words(word[0]):
+            if len(part) < WINDOW or part.isalpha() or ALLOWED.fullmatch(part):
+                continue
+            for a, b in random_spans(part):
+                if SAMPLE.search(part, a, b):
+                    continue
+                a, b = word.start() + at + a, word.start() + at + b
                 if all(b <= start or a >= end for start, _, end in known):
                     spans.append((a, 3, b))
     return sorted(spans)
