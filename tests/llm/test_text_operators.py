@@ -178,6 +178,13 @@ def test_best_matches_equal_a_full_sort(spark):
     assert top_matches(frame, frame.limit(0)).count() == 0
 
 
+def test_query_rows_that_share_an_id_are_ranked_apart(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(10)] + [(0, [0.0, 1.0]), (0, [-1.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted((r["rank"], r["vec_id"]) for r in top_matches(frame, frame.where("vec_id = 0")).collect())
+    assert found == sorted([(k, k) for k in range(1, 6)] * 3)
+
+
 def test_rules_decide_urls_before_the_model(spark):
     urls = {
         1: "http://a.Example.NET/en/1",

@@ -67,7 +67,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     """Per query, its ``k`` highest inner products: query_id, rank (from 1), vec_id, score.
 
     Both tables have vec_id and embedding.  Components count as floor(scale * x).  A vector never
-    matches a query of its own id; a query without any other vector has no rows.
+    matches a query of its own id; a query without any other vector has no rows.  Rows that share a
+    vec_id are vectors of their own: each such query row gets its own ranks from 1 to ``k``.
     """
     asked = materialize(_blocks(whole_vectors(queries, scale).coalesce(8), BLOCK_QUERIES).withColumn("part", F.monotonically_increasing_id()))
     parts = asked.select("part")
@@ -84,12 +85,17 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
                 postings = np.frombuffer(row["grid"], np.int64).reshape(-1, len(ids))
                 weights = np.frombuffer(row["query_grid"], np.int64).reshape(-1, len(query_ids)).T
                 best = [_best(ids, postings, q, w, k) for q, w in zip(query_ids, weights, strict=True)]
-                asked_by = np.repeat(query_ids, [len(found) for found, _ in best])
+                place = np.repeat(np.arange(len(query_ids)), [len(found) for found, _ in best])
                 found, scores = (np.concatenate(part) for part in zip(*best, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(asked_by), pa.array(found), pa.array(scores)], ["query_id", "vec_id", "score"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (np.full(len(place), row["part"]), place, query_ids[place], found, scores)],
+                    ["part", "place", "query_id", "vec_id", "score"],
+                )
 
-    matches = pairs.select("ids", "grid", "query_ids", "query_grid").mapInArrow(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    matches = pairs.select("part", "ids", "grid", "query_ids", "query_grid").mapInArrow(
+        search, "part long, place long, query_id long, vec_id long, score long"
+    )
+    order = Window.partitionBy("part", "place").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
