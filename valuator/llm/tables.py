@@ -1,12 +1,23 @@
-"""Stored tables that the text jobs read."""
+"""Stored tables that the text jobs read, and results they keep on the way."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from valuator.session import fresh_dir
 from valuator.sources.tables import table_path
 
 
 def stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan ``<base_dir>/<name>.parquet`` in the partitions that the files give."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared work folder, and read from there.
+
+    What follows starts from the files: it does not compute ``df`` again if an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
