@@ -159,12 +159,14 @@ SELECT request_id, seq, CASE WHEN {_DUCK_DATE_OK} THEN date END AS date,
 FROM price_requests
 """
 
-_DUCK_ACCEPTED = f"""
+ACCEPTED_REQUESTS_SQL = f"""
 WITH a AS (
   SELECT request_id, seq, received_at, {_DUCK_KEY} AS id,
     CASE WHEN {_DUCK_DATE_OK} THEN date END AS date,
     {_DUCK_TYPED_COLUMNS}
-  FROM price_requests WHERE {_DUCK_KEY} IS NOT NULL),
+  FROM price_requests WHERE {_DUCK_KEY} IS NOT NULL)"""
+
+_DUCK_ACCEPTED = f"""{ACCEPTED_REQUESTS_SQL},
 w AS (
   SELECT *, list_filter([{", ".join(
       ["CASE WHEN date IS NULL THEN '" + S.DATE_WARNING.replace("'", "''") + "' END"]
