@@ -46,15 +46,21 @@ def model_inputs(with_rank: bool = False) -> list[str]:
     return list(S.MODEL_INPUTS) + ([S.ZIP_RANK] if with_rank else [])
 
 
-def feature_stages(with_rank: bool = False, k: int | None = DEFAULT_COMPONENTS) -> list:
+def read_columns(df: DataFrame, inputs: list[str], *others: str) -> DataFrame:
+    """Only the columns of ``df`` that stages for ``inputs`` read, the label and ``others``."""
+    wanted = {*inputs, *others, S.LABEL, S.DATE, "yr_built", "yr_renovated"} | ({"zipcode"} if S.ZIP_RANK in inputs else set())
+    return df.select(*[c for c in df.columns if c in wanted])
+
+
+def feature_stages(inputs: list[str], k: int | None = DEFAULT_COMPONENTS, keep_rank: bool = False) -> list:
     """Unfitted stages in pipeline order: rank, date, two ages, impute, assemble, scale, PCA.
 
-    The rank is always computed; it becomes an input only with ``with_rank``.  ``k=None``
-    stops after scaling.
+    The zipcode rank is computed only when it is one of the ``inputs`` or ``keep_rank`` asks for it.
+    ``k=None`` stops after scaling.
     """
-    inputs = model_inputs(with_rank)
+    ranked = keep_rank or S.ZIP_RANK in inputs
     stages = [
-        MeanTargetRanker(inputCol="zipcode", labelCol=S.LABEL, outputCol=S.ZIP_RANK),
+        *([MeanTargetRanker(inputCol="zipcode", labelCol=S.LABEL, outputCol=S.ZIP_RANK)] if ranked else []),
         *derived_column_stages(),
         Imputer(inputCols=inputs, outputCols=inputs, strategy="mean"),
         VectorAssembler(inputCols=inputs, outputCol=VECTOR, handleInvalid="keep"),
@@ -65,16 +71,20 @@ def feature_stages(with_rank: bool = False, k: int | None = DEFAULT_COMPONENTS)
     return stages
 
 
-def fit_feature_pipeline(train: DataFrame, with_rank: bool = False, k: int | None = DEFAULT_COMPONENTS) -> PipelineModel:
+def fit_feature_pipeline(
+    train: DataFrame, with_rank: bool = False, k: int | None = DEFAULT_COMPONENTS, inputs: list[str] | None = None, keep_rank: bool = False
+) -> PipelineModel:
     """Fit every feature stage on ``train`` (each estimator runs one distributed pass).
 
-    The input is cached for the duration of the fit unless the caller already cached it, so
-    the estimators do not each rescan the source.
+    ``inputs`` replaces the default model inputs, for example by those that ``select_features`` finds
+    in a table's schema.  Only the columns that the stages read are cached for the duration of the
+    fit, unless the caller already cached ``train``, so the estimators do not each rescan the source.
     """
+    chosen = model_inputs(with_rank) if inputs is None else inputs
     owned = train.storageLevel == StorageLevel.NONE
-    data = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
+    data = read_columns(train, chosen, *(["zipcode"] if keep_rank else [])).persist(StorageLevel.MEMORY_AND_DISK) if owned else train
     try:
-        return Pipeline(stages=feature_stages(with_rank, k)).fit(data)
+        return Pipeline(stages=feature_stages(chosen, k, keep_rank)).fit(data)
     finally:
         if owned:
             data.unpersist()

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from statistics import mean, pstdev
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidatorModel, ParamGridBuilder
@@ -99,23 +99,39 @@ def labelled_training_rows(sales: DataFrame) -> DataFrame:
     return split.labelled(split.training_rows(sales)).withColumn(FOLD, split.fold_of(S.KEY))
 
 
-def fit_price_pipeline(train: DataFrame, settings: ForestSettings | None = None, with_rank: bool = False) -> PipelineModel:
-    """Fit the feature stages and one forest on labelled training rows; one PipelineModel."""
+def fit_price_pipeline(
+    train: DataFrame,
+    settings: ForestSettings | None = None,
+    with_rank: bool = False,
+    inputs: list[str] | None = None,
+    estimator: Estimator | None = None,
+) -> PipelineModel:
+    """Fit the feature stages and a last stage on labelled training rows; one PipelineModel.
+
+    ``inputs`` replaces the default model inputs.  The last stage is a forest by ``settings``, or any
+    ``estimator`` that reads ``features`` and the price and writes ``prediction``.
+    """
     checkpoint_dir(train.sparkSession)
     settings = settings or configured(train.sparkSession)
-    base = lay_out(train, settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = feat.model_inputs(with_rank) if inputs is None else inputs
+    base = lay_out(feat.read_columns(train, chosen), settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        features = feat.fit_feature_pipeline(base, with_rank)
-        featurized = features.transform(base).select(feat.FEATURES, S.LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            model = forest(settings).fit(featurized)
-        finally:
-            featurized.unpersist()
+        features = feat.fit_feature_pipeline(base, inputs=chosen)
+        model = fit_last_stage(features, base, estimator or forest(settings))
     finally:
         base.unpersist()
     return PipelineModel(stages=[*features.stages, model])
 
 
+def fit_last_stage(features: PipelineModel, train: DataFrame, estimator: Estimator) -> Model:
+    """Fit ``estimator`` on the fitted features and prices of ``train``."""
+    featurized = features.transform(train).select(feat.FEATURES, S.LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(featurized)
+    finally:
+        featurized.unpersist()
+
+
 @dataclass
 class TunedModel:
     """A tuned pipeline: the model (features + refitted winner) and the fold metrics."""
@@ -142,7 +158,7 @@ def tune_forest(
     spark = train.sparkSession
     checkpoint_dir(spark)
     settings = settings or configured(spark)
-    base = lay_out(train, settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    base = lay_out(feat.read_columns(train, feat.model_inputs(), FOLD), settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         features = feat.fit_feature_pipeline(base)
         featurized = (
@@ -201,7 +217,7 @@ def cross_validate_refitting_features(
     spark = train.sparkSession
     checkpoint_dir(spark)
     settings = settings or configured(spark)
-    base = lay_out(train, settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    base = lay_out(feat.read_columns(train, feat.model_inputs(with_rank), FOLD), settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     evaluator = r2_evaluator()
     out = []
     try:

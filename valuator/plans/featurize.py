@@ -154,7 +154,7 @@ def _featurized(spark: SparkSession, base_dir: str, with_rank: bool) -> DataFram
     """Every sale through the fitted stages; ``zipcode_price_rank`` keeps the fitted rank
     (null for unseen or null zipcodes) even when the imputer fills it as an input."""
     df = sales(spark, base_dir)
-    model = feat.fit_feature_pipeline(split.training_rows(df), with_rank=with_rank)
+    model = feat.fit_feature_pipeline(split.training_rows(df), with_rank=with_rank, keep_rank=True)
     out = df
     for stage in model.stages:
         if isinstance(stage, ImputerModel):

@@ -28,7 +28,7 @@ from valuator.session import work_root
 
 # Part of every model key: change it whenever the stages of the price model change, so models
 # saved by an older layout are not loaded.
-MODEL_VERSION = "price-forest-v3"
+MODEL_VERSION = "price-forest-v4"
 MODEL_PATH_CONF = "spark.valuator.modelPath"
 
 
@@ -52,19 +52,23 @@ def model_root(spark: SparkSession, sales: DataFrame, kind: str = TUNED) -> str:
     return f"{work_root(spark)}/models/{kind}/{_fingerprint(spark, sales)}"
 
 
-def save_model(spark: SparkSession, sales: DataFrame, model: PipelineModel, kind: str = TUNED) -> str:
-    """Save ``model`` as the newest model of ``kind`` for these sales; returns its folder."""
-    root = model_root(spark, sales, kind)
+def publish_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
+    """Put ``model`` into ``folder`` as its newest model; returns the model's own path.
+
+    Earlier models stay beside it, and readers see the new one only once it is complete, so a folder
+    that is being scored from can be switched at any time.
+    """
+    folder = folder.rstrip("/")
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root}/{name}"
+    path = f"{folder}/{name}"
     model.write().save(path)
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.text(f"{root}/ready/{name}")
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.text(f"{folder}/ready/{name}")
     return path
 
 
-def latest_model(spark: SparkSession, sales: DataFrame, kind: str = TUNED) -> PipelineModel | None:
-    """The newest fully saved model of ``kind`` for these sales, or None."""
-    root = model_root(spark, sales, kind)
+def published_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The newest complete model in ``folder``, or None."""
+    root = folder.rstrip("/")
     try:
         newest = spark.read.text(f"{root}/ready/*").orderBy("value", ascending=False).first()
     except AnalysisException:
@@ -78,9 +82,14 @@ def latest_model(spark: SparkSession, sales: DataFrame, kind: str = TUNED) -> Pi
         return None
 
 
+def latest_model(spark: SparkSession, sales: DataFrame) -> PipelineModel | None:
+    """The newest tuned model saved for these sales, or None."""
+    return published_model(spark, model_root(spark, sales))
+
+
 def save_price_model(spark: SparkSession, sales: DataFrame, model: PipelineModel) -> str:
     """Save a tuned price model as the newest for these sales."""
-    return save_model(spark, sales, model, TUNED)
+    return publish_model(spark, model, model_root(spark, sales))
 
 
 def load_or_train_price_model(spark: SparkSession, sales: DataFrame) -> PipelineModel:

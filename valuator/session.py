@@ -90,16 +90,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame that sits in fewer partitions than the cluster has cores.
-
-    A large table already arrives in many scan partitions and passes through untouched; a
-    small one (a single file with one row group lands in one task) is spread so per-row work
-    and iterative training use every core.  Filters and projections still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
