@@ -124,8 +124,9 @@ def _encode(sent: DataFrame, tokens: list[tuple[bytes, int]]) -> DataFrame:
 
 def _assemble(table: pa.Table) -> pa.Table:
     """Put a chunk's ids back in the places of its words."""
-    words = [r for r in table.to_pylist() if r["numbers"] is not None]
-    whole = next(r for r in table.to_pylist() if r["numbers"] is None)
+    rows = table.to_pylist()
+    words = [r for r in rows if r["numbers"] is not None]
+    whole = next(r for r in rows if r["numbers"] is None)
     sequence, counts = unpack(whole["places"]).astype(np.int64), unpack(whole["counts"]).astype(np.int64)
     first = sequence == 0
     sequence = np.where(first, np.cumsum(first) - 1, sequence - 1)
@@ -154,6 +155,12 @@ def encode_documents(documents: DataFrame, ranks: str | None = None, buckets: in
     return encoded.groupBy("chunk").applyInArrow(_assemble, "doc_id long, ids array<int>")
 
 
+def _texts(ids: pa.Array, table: dict[int, bytes]) -> Iterator[bytes]:
+    """The bytes of each list of ids, one after another."""
+    for own in ids:
+        yield b"".join(map(table.__getitem__, own.values.to_numpy().tolist()))
+
+
 def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     """``encoded`` (doc_id, ids) with decoded: the bytes of its tokens, looked up in the token table."""
     tokens = token_bytes(encoded.sparkSession, ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
@@ -161,23 +168,27 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = {rank: token for token, rank in tokens}
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) for ids in batch["ids"]]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            yield batch.append_column("decoded", pa.array(_texts(batch["ids"], table), pa.binary()))
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
 
 def document_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document: number of tokens, SHA-256 of its ids and of the bytes they decode to."""
+    """Per document: number of tokens, SHA-256 of its ids and of the bytes they decode to.
+
+    Decoding and digesting share one step, so no decoded text outlives its digest.
+    """
+    tokens = token_bytes(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = {rank: token for token, rank in tokens}
         for batch in batches:
             ids = [hashlib.sha256(",".join(map(str, i.values.to_numpy().tolist())).encode()).hexdigest() for i in batch["ids"]]
-            texts = [hashlib.sha256(t.as_buffer()).hexdigest() for t in batch["decoded"]]
+            texts = [hashlib.sha256(text).hexdigest() for text in _texts(batch["ids"], table)]
             counts = batch["ids"].value_lengths().cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], counts, pa.array(ids), pa.array(texts)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
             )
 
-    decoded = decode_documents(encode_documents(stored(spark, base_dir, "documents")))
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = encode_documents(stored(spark, base_dir, "documents"))
+    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
