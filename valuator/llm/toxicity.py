@@ -2,10 +2,11 @@
 
 Multiple-instance learning: each sentence gets a logistic score from its words and word
 beginnings, a document's score is the noisy-or of its sentences (1 minus the product of
-1 - score), and the weights are fitted to document labels only.  Every feature that points to
-toxic documents by its counts over all labelled texts is used; equal texts count once there, so
-copies of one document do not make its words evidence.  The weights are then fitted on at most
-``max_fit_documents`` documents, chosen by a hash of the id.
+1 - score), and the weights are fitted to document labels only.  At most ``MAX_LABELS`` labels are
+used, toxic ones first, so that the table of labels can be sent to the documents and no text is moved
+to meet its label.  Every feature that points to toxic documents by its counts over those texts is
+used; equal texts count once there, so copies of one document do not make its words evidence.  The
+weights are then fitted on at most ``max_fit_documents`` documents, chosen by a hash of the id.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from valuator.session import materialize
 BUCKETS = 1 << 20
 PREFIXES = (None, 4, 5, 6, 7, 8)
 HELD_OUT_FOLDS = 5
+MAX_LABELS = 200_000
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[10, 33, 46, 63]] = True
@@ -113,15 +115,18 @@ def fit_toxicity(
     labelled = materialize(
         labelled.where(F.col("toxic").isin(0, 1)).select(
             "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")
-        )
+        ).withColumn("row", F.monotonically_increasing_id())
     )
-    sizes = labelled.groupBy("toxic").agg(F.count("*").alias("documents"), F.countDistinct(F.md5("text")).alias("texts")).collect()
+    once = materialize(labelled.groupBy("toxic", F.md5("text").alias("digest")).agg(F.min("row").alias("row"), F.count("*").alias("copies")))
+    sizes = once.groupBy("toxic").agg(F.sum("copies").alias("documents"), F.count("*").alias("texts")).collect()
     texts = {r["toxic"]: r["texts"] for r in sizes}
     none = np.full(BUCKETS, 0, np.int32)
     if len(texts) < 2:
         return ToxicityModel(none, np.zeros(1, np.float32), -50.0)
     odds = F.log((F.col("toxic") + 0.5) * (texts[0] + 1) / ((F.col("clean") + 0.5) * (texts[1] + 1)))
-    telling = feature_counts(labelled.select("text", "toxic").distinct()).where(
+    first = once.select("row")
+    first = F.broadcast(first) if sum(texts.values()) <= MAX_LABELS else first
+    telling = feature_counts(labelled.join(first, "row", "left_semi").select("text", "toxic")).where(
         (F.col("toxic") >= 3) & (odds > 1) & (F.col("toxic") * odds > 5)
     )
     chosen = np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
@@ -219,10 +224,18 @@ def held_out(doc_id: str = "doc_id", folds: int = HELD_OUT_FOLDS):
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds == 0
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the labelled documents outside the held-out fold."""
-    marks = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(documents.select("doc_id", "text").where(~held_out()).join(marks.where(~held_out()), "doc_id"))
+def fit_on_labels(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:
+    """Fit on the labelled documents outside the held-out fold, using at most about ``max_labels`` labels.
+
+    Half of them may be toxic, or more if clean ones are few; a hash of the id decides which are used.
+    """
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out())
+    marks = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    shares = {k: min(1.0, max(max_labels // 2, max_labels - sizes[1 - k]) / max(1, sizes[k])) for k in (0, 1)}
+    limit = F.when(F.col("toxic") == 1, int(shares[1] * 1_000_000)).otherwise(int(shares[0] * 1_000_000))
+    chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
+    return fit_toxicity(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
