@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from valuator.operators import exports
+from valuator.operators.ranking import label_value
 from valuator.plans import duck_fragments as duck
-from valuator.schema import SALES_SCHEMA
-
+from valuator.schema import LABEL, SALES_SCHEMA
 from valuator.session import fresh_dir
 from valuator.sources import csv_lines, json_bodies
-from valuator.sources.tables import BODIES, CSV_LINES, read_table
+from valuator.sources.tables import BODIES, CSV_LINES, SALES, read_table
 
 
 def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,6 +31,21 @@ def csv_bad_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_lines.bad_cell_counts(read_table(spark, base_dir, CSV_LINES))
 
 
+def merge_sales_exports(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge export files into the sales table: per sale its price, whether it was kept, replaced or added,
+    and the line it came from.
+
+    The new table is written in ``folder`` under sales, and lines that name no sale under quarantine.
+    """
+    folder = folder or fresh_dir(spark, "merged-sales")
+    rows, table = csv_scan(spark, base_dir), read_table(spark, base_dir, SALES)
+    exports.merged_sales(table, rows).write.parquet(f"{folder}/merge")
+    merged = spark.read.parquet(f"{folder}/merge")
+    exports.sales_table(merged, table).write.parquet(f"{folder}/sales")
+    exports.unusable_lines(rows).write.parquet(f"{folder}/quarantine")
+    return merged.select("id", "sale_date", label_value(LABEL).alias(LABEL), "status", "file_name", "line_no")
+
+
 def _decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     return json_bodies.decode_bodies(read_table(spark, base_dir, BODIES))
 
@@ -89,3 +105,16 @@ BAD_CSV_CELLS_SQL = (
     )
     + ")\nSELECT file_name, column_name, bad_cells, data_lines FROM b WHERE bad_cells > 0"
 )
+
+MERGED_SALES_SQL = f"""
+WITH f AS (
+  SELECT *, CAST({duck.SALE_TS} AS DATE) AS sale_date, {duck.LABEL} AS label FROM ({TYPED_CSV_ROWS_SQL})
+  WHERE id IS NOT NULL AND {duck.DATE_OK}
+  QUALIFY row_number() OVER (PARTITION BY id, CAST({duck.SALE_TS} AS DATE) ORDER BY file_name DESC, line_no DESC) = 1),
+t AS (
+  SELECT id, CAST({duck.SALE_TS} AS DATE) AS sale_date, {duck.LABEL} AS label FROM house_sales WHERE {duck.DATE_OK}
+  QUALIFY row_number() OVER (PARTITION BY id, CAST({duck.SALE_TS} AS DATE) ORDER BY loaded_at DESC, {duck.LABEL} DESC NULLS LAST) = 1)
+SELECT id, sale_date, CASE WHEN f.file_name IS NULL THEN t.label ELSE f.label END AS price,
+  CASE WHEN f.file_name IS NULL THEN 'kept' WHEN t.sale_date IS NULL THEN 'added' ELSE 'replaced' END AS status, file_name, line_no
+FROM t FULL JOIN f USING (id, sale_date)
+"""
