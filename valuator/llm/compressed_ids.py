@@ -30,7 +30,8 @@ from valuator.session import fresh_dir, materialize
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 19
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 800_000  # that one task remembers, in about 30 MB
+CHUNK_BYTES = 1 << 20
 _BLOCK = "part int, offset long, tokens long, doc_ids array<long>, counts binary, bits binary, checkpoints binary"
 
 
@@ -47,13 +48,14 @@ def text_encoder(tokenizer: str) -> Callable[[pa.Array], Iterator[tuple[np.ndarr
 
     library = Tokenizer.from_str(tokenizer)
     library.encode_special_tokens = True
-    known: dict[int, int] = {}
+    # Known hashes in order, each word's number, its ids end to end, and where they end.
+    known, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     flat: list[np.ndarray] = [np.zeros(0, np.int32)]
     ends: list[np.ndarray] = [np.zeros(1, np.int64)]
 
     stops = {stop: library.encode(stop, add_special_tokens=False).ids for stop in ("", ".", ",")}
 
-    def learn(hashes: list[int], words: list[str]) -> None:
+    def learn(words: list[str]) -> None:
         ids: list = [None] * len(words)
         for i, word in enumerate(words):
             stop = word[-1] if word[-1] in ".," else ""
@@ -63,31 +65,32 @@ def text_encoder(tokenizer: str) -> Callable[[pa.Array], Iterator[tuple[np.ndarr
         rest = [i for i, own in enumerate(ids) if own is None]
         for i, found in zip(rest, library.encode_batch_fast([words[i] for i in rest], add_special_tokens=False), strict=True):
             ids[i] = found.ids
-        known.update(zip(hashes, range(len(known), len(known) + len(words)), strict=True))
         flat.append(np.array([i for own in ids for i in own], np.int32))
         ends.append(ends[-1][-1] + np.cumsum([len(own) for own in ids]))
 
     def encode(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, words in split_words(column, lower=True):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                flat[:], ends[:] = [flat[0][:0]], [ends[0][:1]]
+        for _, words in split_words(column, lower=True, chunk_bytes=CHUNK_BYTES):
+            if len(known[0]) > KNOWN_WORDS:
+                known[0], numbers[0], flat[:], ends[:] = known[0][:0], numbers[0][:0], [flat[0][:0]], [ends[0][:1]]
             hashes = words.hashes()
             order = np.argsort(hashes)
             new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[: len(order)]
             place = np.empty(len(order), np.int64)
             place[order] = np.cumsum(new) - 1
             example = order[new]
-            distinct = hashes[example].tolist()
-            unseen = [i for i, h in enumerate(distinct) if h not in known]
+            distinct = hashes[example]
+            at = np.searchsorted(known[0], distinct)
+            unseen = np.flatnonzero((at == len(known[0])) | (np.append(known[0], np.uint64(0))[at] != distinct))
             data = words.data.tobytes()
             for start in range(0, len(unseen), 10_000):
-                part = unseen[start : start + 10_000]
-                spans = zip(words.starts[example[part]].tolist(), words.ends[example[part]].tolist(), strict=True)
-                learn([distinct[i] for i in part], [data[a:b].decode() for a, b in spans])
-            if unseen:
+                part = example[unseen[start : start + 10_000]]
+                learn([data[a:b].decode() for a, b in zip(words.starts[part].tolist(), words.ends[part].tolist(), strict=True)])
+            if len(unseen):
+                first = len(known[0])
+                numbers[0] = np.insert(numbers[0], at[unseen], np.arange(first, first + len(unseen), dtype=np.int32))
+                known[0] = np.insert(known[0], at[unseen], distinct[unseen])
                 flat[:], ends[:] = [np.concatenate(flat)], [np.concatenate(ends)]
-            number = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[place]
+            number = numbers[0][np.searchsorted(known[0], distinct)][place]
             begin = ends[0][number]
             length = ends[0][number + 1] - begin
             total = np.append(0, np.cumsum(length))
@@ -160,8 +163,17 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int
     ordered.mapInArrow(blocks, _BLOCK).write.parquet(f"{path}/blocks")
 
 
-def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored document: doc_id, start (the number of ids before it in the whole collection) and ids."""
+_DECODED = "doc_id long, start long, ids array<int>"
+
+
+def read_token_ids(
+    spark: SparkSession, path: str, then: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, schema: str = _DECODED
+) -> DataFrame:
+    """Per stored document: doc_id, start (the number of ids before it in the whole collection) and ids.
+
+    ``then`` may turn each batch of these rows into one of ``schema`` within the decoding task, so that
+    ids which only a summary needs are never passed on.
+    """
     codes = spark.read.parquet(f"{path}/codes").collect()
     lengths = np.zeros(max([0, *(r["id"] for r in codes)]) + 1, np.int64)
     lengths[[r["id"] for r in codes]] = [r["length"] for r in codes]
@@ -179,10 +191,11 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.append(0, np.cumsum(counts))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 starts = pa.array(row["start"] + ends[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), starts, lists], ["doc_id", "start", "ids"])
+                found = pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), starts, lists], ["doc_id", "start", "ids"])
+                yield then(found) if then else found
 
     columns = [(F.col("before") + F.col("offset")).alias("start"), "tokens", "doc_ids", "counts", "bits", "checkpoints"]
-    return placed.select(*columns).mapInArrow(decode, "doc_id long, start long, ids array<int>")
+    return placed.select(*columns).mapInArrow(decode, schema)
 
 
 def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,12 +204,11 @@ def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
         write_token_ids(stored(spark, base_dir, "documents"), path, file.read())
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch["ids"]]
-            counts = batch["ids"].value_lengths().cast(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["start"], counts, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"]
-            )
+    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch["ids"]]
+        counts = batch["ids"].value_lengths().cast(pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["start"], counts, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"]
+        )
 
-    return read_token_ids(spark, path).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_ids(spark, path, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")

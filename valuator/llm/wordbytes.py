@@ -90,7 +90,9 @@ class Words:
         return sums
 
 
-def split_words(column: pa.Array, lower: bool = False, bare: bool = False) -> Iterator[tuple[int, Words]]:
+def split_words(
+    column: pa.Array, lower: bool = False, bare: bool = False, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[int, Words]]:
     """Yield (row of the first text, its words) for chunks of a string column; null is empty.
 
     ``lower`` lower-cases A to Z; ``bare`` also ends words at ASCII punctuation, which is dropped.
@@ -103,7 +105,7 @@ def split_words(column: pa.Array, lower: bool = False, bare: bool = False) -> It
     raw = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk_bytes, "right")) - 1)
         data = raw[offsets[row] : offsets[stop]]
         yield row, _words(_LOWER[data] if lower else data, offsets[row : stop + 1] - offsets[row], apart)
         row = stop
