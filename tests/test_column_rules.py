@@ -16,24 +16,24 @@ def _one_col(spark, values, name="v"):
 
 def test_sale_dates(spark):
     texts = [
-        "20141013T000000",
+        "20190617T000000",
         "20210304t000000",
         " 20210304T000000",
         "20200230T000000",
         "202011T000000",
         "20200102T240000",
         "2021-03-04",
-        "20141209T00000&10",
+        "20220403T00000&7x",
         "",
         None,
         "20200229T235959",
     ]
     rows = _one_col(spark, texts, "date").select("date", dates.sale_ts().alias("ts"), dates.sale_year().alias("y")).collect()
     got = {r["date"]: (r["ts"], r["y"]) for r in rows}
-    assert got["20141013T000000"] == (dt.datetime(2014, 10, 13), 2014)
+    assert got["20190617T000000"] == (dt.datetime(2019, 6, 17), 2019)
     assert got["20210304t000000"] == (dt.datetime(2021, 3, 4), 2021)
     assert got["20200229T235959"] == (dt.datetime(2020, 2, 29, 23, 59, 59), 2020)
-    for bad in [" 20210304T000000", "20200230T000000", "202011T000000", "20200102T240000", "2021-03-04", "20141209T00000&10", "", None]:
+    for bad in [" 20210304T000000", "20200230T000000", "202011T000000", "20200102T240000", "2021-03-04", "20220403T00000&7x", "", None]:
         assert got[bad] == (None, None), bad
 
 

@@ -41,7 +41,7 @@ def test_warning_texts_and_order(spark):
     # Request rows made up for the test: one clean, one with a bad date and two bad fields.
     rows = [
         (1, 0, t, *_clean()),
-        (1, 1, t, *_clean(date="20141209T00000&10", sqft_lot=None, grade="n/a")),
+        (1, 1, t, *_clean(date="20220403T00000&7x", sqft_lot=None, grade="n/a")),
     ]
     out = validation.validate_requests(_request(spark, rows)).orderBy("seq").collect()
     assert out[0]["warnings"] == []
