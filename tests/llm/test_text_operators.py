@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -250,6 +253,22 @@ def test_model_beats_word_counts_where_words_follow_from_each_other(spark):
     assert sum(r["score"] for r in held) > 0.5 * sum(r["base_score"] for r in held)
 
 
+def test_plain_score_equals_a_count_of_all_words(spark, documents, texts, empty):
+    rows = [*texts.items(), (20, "Word word  other"), (20, "Word word  other"), (None, "word"), *((i, _words(i, 30)) for i in range(30, 60))]
+    split = [(i, re.findall(r"[^ \t-\r]+", "".join(c.lower() if c < "\x7f" else c for c in t or ""))) for i, t in rows]
+    held = [zlib.crc32(("" if i is None else str(i)).encode()) % 10 == 0 for i, _ in split]
+    counts = Counter(w for (_, words), out in zip(split, held, strict=True) if not out for w in [*words, None])
+    total = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    want = []
+    for (i, words), out in zip(split, held, strict=True):
+        score = sum(math.log10((counts[w] + 0.1) / total) for w in [*words, None])
+        want.append((i or 0, out, len(words) + 1, sum(w in counts for w in [*words, None]), sum(counts.values()), round(score, 6)))
+    frame = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, score string")
+    found = [(r[0] or 0, *r[1:5], round(r["base_score"], 6)) for r in score_texts(frame).collect()]
+    assert any(held) and sorted(found) == sorted(want)
+    assert score_texts(empty).count() == 0
+
+
 def test_stages_judge_rows_without_an_id_or_with_a_shared_one(spark, tmp_path):
     item, copy = _words(400, 40) + ". " + _words(401, 9), _words(402, 50)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
