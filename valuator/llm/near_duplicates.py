@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuator.llm.components import connected_components
@@ -222,13 +222,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     sketches = materialize(sketch_documents(documents))
     texts = materialize(sketches.groupBy("words").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     buckets = texts.select("node", F.explode("bands").alias("band"))
-    bucket = Window.partitionBy("band")
-    shared = materialize(buckets.withColumn("size", F.count("*").over(bucket)).where("size > 1"))
-    # The texts nearest to most others meet the most of them; compare each bucket with its best few.
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(buckets.join(sizes, "band"))
+    # The texts nearest to most others meet the most of them.  Each bucket is dealt into a few parts by
+    # a hash of the text, and compared with the best text of each part.
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
-    place = F.row_number().over(bucket.orderBy(F.desc("met"), "node"))
-    leaders = shared.join(met, "node").withColumn("place", place).where(F.col("place") <= LEADERS)
-    stars = shared.select("band", "node").join(leaders.select("band", F.col("node").alias("leader")), "band").where("node <> leader")
+    dealt = shared.join(met, "node").groupBy("band", F.pmod(F.xxhash64("node"), F.lit(LEADERS)).alias("deal"))
+    leaders = dealt.agg(F.min(F.struct(-F.col("met"), "node")).getField("node").alias("leader")).select("band", "leader")
+    stars = shared.select("band", "node").join(leaders, "band").where("node <> leader")
     pairs = materialize(stars.selectExpr("least(node, leader) as a", "greatest(node, leader) as b").distinct())
     sets = _shingle_sets(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
