@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections import defaultdict
 
-from valuator.operators.ranking import MeanTargetRanker, MeanTargetRankModel
+from valuator.operators.ranking import MeanTargetRanker, MeanTargetRankModel, fit_mean_ranks
 
 SCHEMA = "k int, y double"
 
@@ -55,14 +56,17 @@ def test_save_and_load_estimator_and_model(spark):
     assert loaded.getOutputCol() == "rank"
 
 
-def test_distributed_numbering_equals_single_task(spark):
-    from valuator.operators.ranking import fit_mean_ranks
-
+def test_numbering_across_partitions_equals_a_plain_sort(spark):
     rows = [(k % 997, float((k * 7919) % 1000)) for k in range(20000)] + [(None, 1.0), (5000, None)]
-    df = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    single, n1 = fit_mean_ranks(df, "k", "y", "rank")
-    spread_out, n2 = fit_mean_ranks(df, "k", "y", "rank", single_task_rows=0)
-    assert n1 == n2 == 998
-    a = {r["k"]: r["rank"] for r in single.collect()}
-    b = {r["k"]: r["rank"] for r in spread_out.collect()}
-    assert a == b and sorted(b.values()) == list(range(998)) and b[5000] == 997
+    labels = defaultdict(list)
+    for k, y in rows[:-2]:
+        labels[k].append(y)
+    order = sorted(labels, key=lambda k: (-sum(labels[k]) / len(labels[k]), k)) + [5000]
+    ranks, count = fit_mean_ranks(spark.createDataFrame(rows, SCHEMA).repartition(7), "k", "y", "rank")
+    assert count == 998
+    assert {r["k"]: r["rank"] for r in ranks.collect()} == {k: rank for rank, k in enumerate(order)}
+
+
+def test_a_table_without_keys_has_no_ranks(spark):
+    ranks, count = fit_mean_ranks(spark.createDataFrame([(None, 1.0)], SCHEMA), "k", "y", "rank")
+    assert (count, ranks.count()) == (0, 0)

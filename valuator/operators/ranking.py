@@ -46,39 +46,22 @@ def label_value(label_col: str) -> Column:
     return F.when(~F.isnan(y), y)
 
 
-# Up to this many categories are numbered by one ordered window in a single task (one small
-# sort); beyond it, numbering is spread over range partitions with per-partition offsets.
-SINGLE_TASK_RANK_ROWS = 1_000_000
-
-
-def consecutive_rank(
-    df: DataFrame, order: list[Column], rank_col: str, single_task_rows: int = SINGLE_TASK_RANK_ROWS
-) -> tuple[DataFrame, int]:
+def consecutive_rank(df: DataFrame, order: list[Column], rank_col: str) -> tuple[DataFrame, int]:
     """Number the rows of ``df`` 0..n-1 in ``order`` (a total order); also return n.
 
-    ``df`` (already aggregated, one row per category) is cut from its lineage and counted.
-    A table within ``single_task_rows`` is numbered by one global window.  A larger one is
-    range-partitioned by the sort, each partition is tagged with its index and cut from
-    lineage, per-partition counts (one small row per partition) give offsets, and each
-    partition numbers its own rows, so work per task stays bounded by the partition.
+    ``df`` (already aggregated, one row per category) is cut from its lineage, because the sort
+    reads it twice.  It is range-partitioned by the sort, each partition is tagged with its index
+    and cut from lineage, per-partition counts (one small row per partition) give offsets, and
+    each partition numbers its own rows, so work per task stays bounded by the partition.
     """
-    base = materialize(df)
-    total = base.count()
-    if total <= single_task_rows:
-        numbered = base.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast(T.IntegerType()))
-        return numbered, total
     part = "_rank_part"
-    tagged = materialize(base.orderBy(*order).withColumn(part, F.spark_partition_id()))
-    counts = tagged.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        part,
-        (F.sum("_n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias(
-            "_offset"
-        ),
-    )
-    offsets_table = df.sparkSession.createDataFrame(
-        [(r[part], r["_offset"]) for r in offsets.collect()], f"{part} int, _offset long"
-    )
+    tagged = materialize(materialize(df).orderBy(*order).withColumn(part, F.spark_partition_id()))
+    counts = tagged.groupBy(part).agg(F.count(F.lit(1)).alias("_n")).orderBy(part).collect()
+    offsets, total = [], 0
+    for row in counts:
+        offsets.append((row[part], total))
+        total += row["_n"]
+    offsets_table = df.sparkSession.createDataFrame(offsets, f"{part} int, _offset long")
     within = Window.partitionBy(part).orderBy(*order)
     ranked = (
         tagged.join(F.broadcast(offsets_table), on=part)
@@ -88,9 +71,7 @@ def consecutive_rank(
     return ranked, total
 
 
-def fit_mean_ranks(
-    df: DataFrame, key: str, label: str, rank_col: str, single_task_rows: int = SINGLE_TASK_RANK_ROWS
-) -> tuple[DataFrame, int]:
+def fit_mean_ranks(df: DataFrame, key: str, label: str, rank_col: str) -> tuple[DataFrame, int]:
     """Table of (key, mean_label, rank) over the non-null keys of ``df``, and its row count."""
     means = (
         df.where(F.col(key).isNotNull())
@@ -99,7 +80,7 @@ def fit_mean_ranks(
         .agg(F.avg("_y").alias(MEAN_COL))
     )
     order = [F.col(MEAN_COL).desc_nulls_last(), F.col(key).asc()]
-    return consecutive_rank(means, order, rank_col, single_task_rows)
+    return consecutive_rank(means, order, rank_col)
 
 
 class _RankParams(HasInputCol, HasLabelCol, HasOutputCol):
