@@ -11,7 +11,7 @@ import pytest
 
 from valuator.llm.conversation_trie import conversation_trie
 from valuator.llm.periodic_runs import find_periodic_runs, longest_run, runs_of_words
-from valuator.llm.quality_ranking import CUT, fit_quality, score_quality
+from valuator.llm.quality_ranking import CUT, SHAPES, fit_quality, score_quality
 from valuator.llm.wordbytes import mix
 
 TURNS = "conv_id long, turn long, role string, text string, depth string, a string"  # two clash with names used inside
@@ -117,3 +117,16 @@ def test_unseen_documents_are_ranked_by_preference(spark):
     one_class = fit_quality(docs, labels.where("good = 1"))
     assert {round(r["score"], 9) for r in score_quality(new, one_class).collect()} == {CUT}
     assert score_quality(new.limit(0), model).count() == 0
+
+
+def test_every_label_counts_in_the_quality_model(spark):
+    # Made-up texts: only the last few good ones are written in capitals, and few documents fit into a group.
+    kinds = {0: "ab!! cd!!", 1: "ab cd", 2: "AB CD"}
+    kind = lambda i: 2 if i >= 392 else i % 2
+    docs = spark.createDataFrame([(i, " ".join([kinds[kind(i)]] * (3 + i % 7))) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(kind(i) > 0)) for i in range(400)], "doc_id long, good int")
+    models = [fit_quality(docs, labels.where(f"doc_id < {end}"), group_documents=50) for end in (392, 400)]
+    capitals = [np.abs(m.weights[:SHAPES]) > 0.01 for m in models]
+    assert (capitals[1] & ~capitals[0]).sum() == 1
+    scores = {r["doc_id"]: r["score"] for r in score_quality(docs, models[1]).collect()}
+    assert all((scores[i] >= CUT) == (kind(i) > 0) for i in range(400))

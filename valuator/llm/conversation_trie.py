@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuator.llm.tables import written
 from valuator.llm.wordbytes import mix
+from valuator.session import written
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _WRAP = (1 << 64) - 1

@@ -8,6 +8,9 @@ between them), how much it repeats itself, and how long its words and sentences
 
 The cut between good and poor is a quantile of the fitted documents' scores, the one that leaves the
 most of them on their label's side.  Scores are shifted so that the cut lies at ``CUT``.
+
+Every label is used.  Labelled documents are dealt into groups that fit into a task; each group learns
+weights from its own pairs, and the model has their mean.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from pyspark.sql import functions as F
 
 from valuator.llm.tables import stored
 from valuator.llm.wordbytes import Words, mix, split_words
+from valuator.operators.joins import DEFAULT_BROADCAST_ROWS
+from valuator.operators.running import running_totals
+from valuator.session import written
 
 CUT = 0.7
 SHAPES = 4096
@@ -111,32 +117,37 @@ def _bags(texts: DataFrame) -> DataFrame:
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, max_fit_documents: int = 40_000, steps: int = 400, penalty: float = 1e-4
+    documents: DataFrame, labels: DataFrame, group_documents: int = 40_000, steps: int = 400, penalty: float = 1e-4
 ) -> QualityModel:
     """Fit to ``documents`` (doc_id, text) marked 1 (good) or 0 (poor) by ``labels`` (doc_id, good).
 
-    At most about ``max_fit_documents`` labels are used, half for each class if there are enough,
-    chosen by a hash of the id.  That bounds the table of labels sent to every task and the features
-    that reach the driver.  Other labels and those without an id are left out; a document marked both
-    ways counts as good.  Without labels of both classes every document scores ``CUT``.
+    There is a group for every ``group_documents`` labels.  A class with fewer documents than half of that
+    takes part in every group, so each of them has pairs.  Labels without an id are left out; a document
+    marked both ways counts as good.  Without labels of both classes every document scores ``CUT``.
     """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("good").isin(0, 1)).groupBy("doc_id").agg(F.max("good").cast("int").alias("good"))
-    sizes = {r["good"]: r["count"] for r in marks.groupBy("good").count().collect()}
-    none = QualityModel(np.zeros(SHAPES + MEASURES), 0.0)
+    marked = marks.count()
+    marks = F.broadcast(marks) if marked <= DEFAULT_BROADCAST_ROWS else marks
+    bags = _bags(documents.select("doc_id", "text").join(marks, "doc_id")).withColumn("place", F.monotonically_increasing_id())
+    bags = written(bags, "quality-features")
+    sizes = {r["good"]: r["count"] for r in bags.groupBy("good").count().collect()}
     if len(sizes) < 2:
-        return none
-    spare = max(0, max_fit_documents // 2 - min(sizes.values()))
-    share = {good: min(1.0, (max_fit_documents // 2 + spare) / size) for good, size in sizes.items()}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    limit = F.when(F.col("good") == 1, math.ceil(share[1] * 1_000_000)).otherwise(math.ceil(share[0] * 1_000_000))
-    chosen = marks.where(draw < limit)
-    bags = _bags(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).collect()
-    if len({b["good"] for b in bags}) < 2:
-        return none
-    return _fit_pairs(bags, steps, penalty)
-
-
-def _fit_pairs(bags: list, steps: int, penalty: float, pairs: int = 4096) -> QualityModel:
+        return QualityModel(np.zeros(SHAPES + MEASURES), 0.0)
+    groups = math.ceil(sum(sizes.values()) / group_documents)
+    everywhere = F.col("good").isin([good for good, size in sizes.items() if 2 * size <= group_documents])
+    own = F.array(F.pmod(F.xxhash64("place"), F.lit(groups)))
+    dealt = bags.withColumn("group", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).otherwise(own)))
+
+    def fit(group: pa.Table) -> pa.Table:
+        weights = _fit_pairs(group.sort_by("place").to_pylist(), steps, penalty)
+        return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
+
+    fitted = dealt.groupBy("group").applyInArrow(fit, "weights binary").collect()  # one row a group
+    weights = np.mean([np.frombuffer(r["weights"]) for r in fitted], axis=0)
+    return QualityModel(weights, _cut(_fitted_scores(bags, weights), sizes))
+
+
+def _fit_pairs(bags: list, steps: int, penalty: float, pairs: int = 4096) -> np.ndarray:
     """Adam on the logistic loss of ``pairs`` preference pairs a step, drawn anew each time."""
     good = np.array([b["good"] for b in bags]) == 1
     feature = [np.frombuffer(b["features"], np.int32) for b in bags]
@@ -154,18 +165,35 @@ def _fit_pairs(bags: list, steps: int, penalty: float, pairs: int = 4096) -> Qua
         grad = np.bincount(column, value * pull[row], minlength=size) / pairs + penalty * w
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         w -= 0.1 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    score = np.bincount(row, value * w[column], minlength=len(bags))
-    return QualityModel(w, _cut(score, good))
+    return w
+
+
+def _fitted_scores(bags: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Label and raw score of every fitted document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            feature = [np.frombuffer(f, np.int32) for f in batch["features"].to_pylist()]
+            value = [np.frombuffer(v, np.float32) for v in batch["values"].to_pylist()]
+            row = np.repeat(np.arange(len(feature)), [len(f) for f in feature])
+            scores = np.bincount(row, np.concatenate(value) * weights[np.concatenate(feature)]) if feature else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch["good"], pa.array(scores)], ["good", "score"])
+
+    return bags.select("good", "features", "values").mapInArrow(run, "good int, score double")
 
 
-def _cut(score: np.ndarray, good: np.ndarray) -> float:
+def _cut(scores: DataFrame, sizes: dict[int, int]) -> float:
     """Middle between the two neighbouring scores that leave the largest share of each class on its side."""
-    order = np.argsort(score, kind="stable")
-    ranked, good = score[order], good[order]
-    right = np.cumsum(~good) / (~good).sum() + 1 - np.cumsum(good) / good.sum()
-    right[:-1][ranked[1:] == ranked[:-1]] = -1
-    best = int(np.argmax(right[:-1]))
-    return float(ranked[best] + ranked[best + 1]) / 2
+    count = {"poor": F.count_if(F.col("good") == 0), "fine": F.count_if(F.col("good") == 1)}
+    counted = scores.groupBy(F.lit(1).alias("all"), "score").agg(*(c.alias(n) for n, c in count.items()))
+    placed = written(running_totals(counted, ["all"], "score", list(count)), "quality-scores")
+    below = {name: F.col(f"before_{name}") + F.col(name) for name in count}
+    right = below["poor"] / F.lit(sizes[0]) + 1 - below["fine"] / F.lit(sizes[1])
+    last = placed.agg(F.max("score")).first()[0]
+    best = placed.where(F.col("score") < last).orderBy(right.desc(), "score").first()
+    if best is None:  # all scores are equal
+        return last
+    return (best["score"] + placed.where(F.col("score") > best["score"]).agg(F.min("score")).first()[0]) / 2
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
