@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from valuator.operators import market, running
 
@@ -80,3 +82,24 @@ def test_recent_prices_leave_out_the_same_day_and_later(spark):
     assert found == {1: (0, None), 2: (1, 100.0), 3: (1, 100.0), 4: (1, 300.0), 5: (0, None), 6: (None, None), 7: (None, None)}
     later = frame.withColumn("price", frame.price + 1).where("id = 5").union(frame.where("id < 4"))
     assert {r["id"]: r["recent_price"] for r in market.recent_market(later).collect()}[2] == 100.0
+
+
+def test_the_first_circle_shrinks_as_the_map_fills_up(spark):
+    rng = random.Random(5)
+    places = [(47.5 + rng.uniform(-0.004, 0.004), -122.3 + rng.uniform(-0.004, 0.004)) for _ in range(3000)] + [(47.9, -122.3), (10.0, 10.0)]
+    houses = spark.createDataFrame([(i, *p, float(i), 1.0) for i, p in enumerate(places)], "house_id long, lat double, long double, sqft_living double, sqft_lot double")
+    asked = spark.createDataFrame([(i, 0, i, *places[i]) for i in (0, 1, 3000, 3001)], "request_id long, seq int, id long, lat double, long double")
+    assert market.circle_holding(houses, 60) < 300 < market.circle_holding(houses.where("house_id % 100 = 0"), 60)
+
+    def metres(a: tuple[float, float], b: tuple[float, float]) -> int:
+        h = math.sin(math.radians(a[0] - b[0]) / 2) ** 2
+        h += math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(math.radians(a[1] - b[1]) / 2) ** 2
+        return round(2 * 6371000 * math.asin(math.sqrt(h)))
+
+    for few in (5000, 0):
+        with mock.patch.object(market, "FEW_REQUESTS", few):
+            found = market.nearest_within(asked, houses, 15, 60_000, F.col("id") != F.col("house_id"), 60).collect()
+        for i in (0, 1, 3000, 3001):
+            near = sorted((metres(places[i], p), j) for j, p in enumerate(places) if j != i)
+            want = [pair for pair in near if pair[0] <= 60_000][:15]
+            assert sorted((r["distance_m"], r["house_id"]) for r in found if r["request_id"] == i) == want
