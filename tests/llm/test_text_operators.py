@@ -8,12 +8,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 import tiktoken
 
 from corpus_pipeline import drop_benchmark_leaks, drop_toxic, keep_one_of_each_group
+from valuator.llm import text_model
 from valuator.llm.compressed_ids import TOKENIZER, read_token_ids, write_token_ids
 from valuator.llm.decontamination import find_leaks
 from valuator.llm.huffman import Code, code_lengths
@@ -253,6 +255,25 @@ def test_model_beats_word_counts_where_words_follow_from_each_other(spark):
     assert sum(r["score"] for r in held) > 0.5 * sum(r["base_score"] for r in held)
 
 
+def test_model_learns_from_every_training_document(spark, monkeypatch):
+    monkeypatch.setattr(text_model, "FIRST_DOCUMENTS", 20)
+    texts = {i: f"{_words(i, 40)} {i * 7919}" for i in range(400)}
+    tokens = token_bytes(spark, os.path.join(os.environ["TOKENIZER_DIR"], text_model.RANKS))
+    end, encoder = max(rank for _, rank in tokens) + 1, text_model._encoder(tokens)
+    frame = spark.createDataFrame([(i, t, i % 4 == 0) for i, t in texts.items()], "doc_id long, text string, held_out boolean")
+    model = text_model.fit_text_model(text_model._encode(frame, tokens, end), frame.where("not held_out"), tokens, end)
+    counts = Counter(i for d, t in texts.items() if d % 4 for i in encoder.encode_ordinary(t))
+    frequent = {i for i in range(end) if model.outputs[i] != text_model.OUTPUTS - 1}
+    rare = {i: n for i, n in counts.items() if i not in frequent}
+    assert rare and min(counts[i] for i in frequent if i < end) >= max(rare.values())
+    assert model.followed.sum() == sum(rare.values())
+    pairs = Counter(p for d, t in texts.items() if d % 4 for p in pairwise([end, *encoder.encode_ordinary(t), end]))
+    (before, after), _ = pairs.most_common(1)[0]
+    row = np.exp(model.attention.p["table"][model.inputs[before]])
+    total = sum(n for (b, _), n in pairs.items() if b == before)
+    assert abs(row[model.outputs[after]] * (total + 5) - pairs[before, after]) <= 5
+
+
 def test_plain_score_equals_a_count_of_all_words(spark, documents, texts, empty):
     rows = [*texts.items(), (20, "Word word  other"), (20, "Word word  other"), (None, "word"), *((i, _words(i, 30)) for i in range(30, 60))]
     split = [(i, re.findall(r"[^ \t-\r]+", "".join(c.lower() if c < "\x7f" else c for c in t or ""))) for i, t in rows]

@@ -2,7 +2,9 @@
 
 It reads a few thousand input symbols and predicts a few dozen output symbols.  The logits of the
 next output are a learned table row of the last input plus a projection of what one attention head
-gathers from the inputs before it; attention weights depend on both inputs and on their distance.  Long sequences are cut into windows: each window's first ``CONTEXT`` inputs
+gathers from the inputs before it; attention weights depend on both inputs and on their distance.
+The table and the embedding of the inputs follow from counts of what came after each input; the other
+parameters are trained.  Long sequences are cut into windows: each window's first ``CONTEXT`` inputs
 were scored by the window before and only give context, so every symbol is scored once.
 """
 
@@ -12,6 +14,7 @@ import numpy as np
 
 CONTEXT, SCORED = 8, 24
 WIDTH = CONTEXT + SCORED
+TRAINED = ("query", "key", "value", "out", "gap")
 _NEVER = np.float32(-1e9)
 _GAP = np.arange(CONTEXT, WIDTH)[:, None] - np.arange(WIDTH)  # from a scored input back to each input
 
@@ -74,63 +77,66 @@ class AttentionModel:
             out[scored[valid]] = (right - np.log(logits @ ones))[valid]
         return out
 
-    def gradients(self, symbols: np.ndarray, inside: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss of the scored inputs of some windows, and its gradient by parameter."""
+    def gradients(self, symbols: np.ndarray, inside: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the mean loss of the scored inputs of some windows, by trained parameter."""
         p, f = self.p, self.forward(symbols, inside, self.projections())
-        valid = inside[:, CONTEXT:].ravel()
-        slope = np.exp(f["logits"] - f["logits"].max(1, keepdims=True))
-        slope /= slope.sum(1, keepdims=True)
-        row = np.arange(len(slope))
-        loss = -np.log(slope[row, targets] + 1e-30)[valid].mean()
-        slope[row, targets] -= 1
-        slope *= (valid / valid.sum()).astype(np.float32)[:, None]
-        last, size = symbols[:, CONTEXT:].ravel(), p["embed"].shape[1]
-        grads = {name: np.zeros_like(value) for name, value in p.items()}
-        np.add.at(grads["table"], last, slope)
-        grads["out"] = f["gathered"].reshape(-1, size).T @ slope
+        valid, slope, size = inside[:, CONTEXT:].ravel(), f["logits"], p["embed"].shape[1]
+        np.minimum(slope, np.float32(80), out=slope)
+        np.exp(slope, out=slope)
+        share = (valid / valid.sum()).astype(np.float32)
+        slope *= (share / (slope @ np.ones(slope.shape[1], slope.dtype)))[:, None]
+        slope[np.arange(len(slope)), targets] -= share
+        grads = {"out": f["gathered"].reshape(-1, size).T @ slope}
         gathered = (slope @ p["out"].T).reshape(f["gathered"].shape)
-        v = f["weights"].transpose(0, 2, 1) @ gathered
+        value = f["weights"].transpose(0, 2, 1) @ gathered
         weights = gathered @ f["v"].transpose(0, 2, 1)
-        weights = f["weights"] * (weights - (weights * f["weights"]).sum(2, keepdims=True))
+        weights -= (gathered * f["gathered"]).sum(2, keepdims=True)
+        weights *= f["weights"]
         grads["gap"] = np.bincount(np.maximum(_GAP, 0).ravel(), (weights.sum(0) * (_GAP >= 0)).ravel(), minlength=WIDTH).astype(np.float32)
-        q, k = weights @ f["k"], weights.transpose(0, 2, 1) @ f["q"]
-        x = p["embed"][symbols]
-        for name, part, x in (("query", q, x[:, CONTEXT:]), ("key", k, x), ("value", v, x)):
-            grads[name] = x.reshape(-1, size).T @ part.reshape(-1, size)
-            where = symbols[:, CONTEXT:] if name == "query" else symbols
-            np.add.at(grads["embed"], where.ravel(), part.reshape(-1, size) @ p[name].T)
-        return float(loss), grads
-
-
-def fit_attention(
-    inputs: np.ndarray,
-    targets: np.ndarray,
-    bounds: np.ndarray,
-    symbols: tuple[int, int],
-    size: int = 16,
-    steps: int = 400,
-    batch: int = 128,
-    seed: int = 7,
-) -> AttentionModel:
-    """Fit by Adam on random windows; ``symbols`` counts inputs and outputs.
+        x = np.take(p["embed"], symbols, axis=0)
+        query, key = weights @ f["k"], weights.transpose(0, 2, 1) @ f["q"]
+        for name, part, read in (("query", query, x[:, CONTEXT:]), ("key", key, x), ("value", value, x)):
+            grads[name] = read.reshape(-1, size).T @ part.reshape(-1, size)
+        return grads
+
+
+def untrained(pairs: np.ndarray, size: int = 16, seed: int = 7) -> AttentionModel:
+    """A model whose table and embedding come from ``pairs``: how often each output followed each input.
 
-    The table starts from smoothed pair frequencies.
+    Inputs are embedded by the ``size`` directions in which what follows them differs most.
     """
-    rng, (known, outputs) = np.random.default_rng(seed), symbols
-    pairs = np.bincount(inputs.astype(np.int64) * outputs + targets, minlength=known * outputs).reshape(symbols)
-    single = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * outputs)
-    table = np.log((pairs + 5 * single) / (pairs.sum(1, keepdims=True) + 5))
+    single = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * pairs.shape[1])
+    seen = pairs.sum(1, keepdims=True)
+    table = np.log((pairs + 5 * single) / (seen + 5))
+    apart = (table - np.log(single)) * np.sqrt(single)
+    _, directions = np.linalg.eigh(apart.T @ (apart * (seen + 1)))
+    embed = apart @ directions[:, ::-1][:, :size]
+    spread = np.sqrt((embed**2 * (seen + 1)).sum(0) / (seen + 1).sum())
+    embed = np.clip(embed / (spread + 0.001 * spread.max() + 1e-9), -3, 3)
+    rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.standard_normal(shape).astype(np.float32)
-    p = {"table": table.astype(np.float32), "embed": draw(known, size) * np.float32(0.3)}
-    p |= {name: draw(size, size) / np.float32(np.sqrt(size)) for name in ("query", "key", "value")}
-    p |= {"out": draw(size, outputs) * np.float32(0.025), "gap": -0.05 * np.arange(WIDTH, dtype=np.float32)}
-    model = AttentionModel(p)
-    places, inside = windows(inputs, bounds)
-    first, second = ({name: np.zeros_like(v) for name, v in p.items()} for _ in range(2))
-    for step in range(1, steps + 1 if len(places) else 1):
-        at = rng.integers(0, len(places), batch)
-        _, grads = model.gradients(inputs[places[at]], inside[at], targets[places[at][:, CONTEXT:].ravel()])
-        rate = 0.01 * min(1.0, step / 20) * (1 - 0.95 * step / steps)
+    p = {"table": table.astype(np.float32), "embed": embed.astype(np.float32)}
+    p |= {name: draw(size, size) / np.float32(size) for name in ("query", "key", "value")}
+    return AttentionModel(p | {"out": draw(size, pairs.shape[1]) * np.float32(0.025), "gap": -0.05 * np.arange(WIDTH, dtype=np.float32)})
+
+
+def train(
+    model: AttentionModel, inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray, least_steps: int = 0, fastest: float = 0.005, batch: int = 256
+) -> AttentionModel:
+    """A copy of ``model`` trained by Adam on every window once, or again until ``least_steps`` are done."""
+    p, rng = dict(model.p), np.random.default_rng(len(inputs))
+    p |= {name: p[name].copy() for name in TRAINED}
+    model, (places, inside) = AttentionModel(p), windows(inputs, bounds)
+    each = -(-len(places) // batch)
+    rounds = max(1, -(-least_steps // max(1, each)))
+    first, second = ({name: np.zeros_like(p[name]) for name in TRAINED} for _ in range(2))
+    for step in range(1, each * rounds + 1):
+        if (step - 1) % each == 0:
+            order = rng.permutation(len(places))
+        own = order[(step - 1) % each * batch :][:batch]
+        at = places[own]
+        grads = model.gradients(inputs[at], inside[own], targets[at[:, CONTEXT:].ravel()])
+        rate = fastest * min(1.0, step / 20) * (1 - 0.95 * step / (each * rounds))
         for name, g in grads.items():
             first[name] += 0.1 * (g - first[name])
             second[name] += 0.01 * (g * g - second[name])

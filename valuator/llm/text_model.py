@@ -1,11 +1,11 @@
 """Score whole texts with a causal self-attention model over subword ids, beside a word-count score.
 
-The attention model is fitted on a bounded sample of training documents and predicts the most
-frequent subwords and the end of the text one by one.  Rarer subwords share one symbol; which of
-them it was is predicted from how often each followed the two subwords before it in all training
-documents, and where these say little, from what followed the last subword in the sample.  The
-counts, and those of the plain score's words, are gathered in buckets: every chunk of documents
-sends its distinct keys, each once, and gets per-document sums back.
+All training documents teach the attention model, which predicts the most frequent subwords and the
+end of the text one by one: chunks of documents each train the same first weights further, and the
+results are averaged.  Rarer subwords share one symbol; which of them it was is predicted from how
+often each followed the two subwords before it in all training documents, and where these say little,
+from what followed the last subword.  The counts, and those of the plain score's words, are gathered
+in buckets: every chunk of documents sends its distinct keys, each once, and gets per-document sums back.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuator.llm.attention import AttentionModel, fit_attention
-from valuator.llm.packing import pack, unpack
+from valuator.llm.attention import TRAINED, AttentionModel, train, untrained
+from valuator.llm.packing import pack, ranges, unpack
 from valuator.llm.tables import stored
 from valuator.llm.toxicity import held_out
 from valuator.llm.word_encoding import RANKS, SPLIT, token_bytes
@@ -34,8 +34,10 @@ INPUTS, OUTPUTS = 2048, 128
 SMOOTHING = 0.1
 # What is known from a shorter context weighs as much as this many sightings after the longer one.
 SHARE_WEIGHT, PAIR_WEIGHT = 30.0, 10.0
-SEND_BYTES = 8 << 20  # texts of about this size share their distinct keys
-_WHOLE, _WORDS, _PIECES = 0, 1, 2
+FIRST_DOCUMENTS = 2000  # about so many give the weights from which all documents train further
+SEND_BYTES = 8 << 20  # texts of about this size are encoded, train and share their distinct keys together
+_WHOLE, _WORDS, _PIECES, _CONTEXTS = 0, 1, 2, 3
+_ENCODED = "chunk long, doc_ids array<long>, held array<boolean>, sizes binary, ids binary"
 _SENT = "chunk long, bucket int, kind int, keys binary, trained binary, pairs binary, docs binary, times binary"
 _DOCS = "doc_ids array<long>, held array<boolean>, scores array<double>, words array<long>"
 _BACK = f"chunk long, kind int, docs binary, sums binary, known binary, tokens long, kinds long, {_DOCS}"
@@ -58,56 +60,75 @@ def _before(ids: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
-@dataclass(frozen=True)
-class RareSubwords:
-    """Shares of the rarer subwords in the sample: overall, and after each subword."""
+def _encode(texts: DataFrame, tokens: list[tuple[bytes, int]], end: int) -> DataFrame:
+    """The ids of all texts, each closed by ``end``, in one row for each chunk of documents."""
 
-    share: np.ndarray
-    pairs: np.ndarray
-    times: np.ndarray
-    followed: np.ndarray
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, chunk, waiting, size = _encoder(tokens), TaskContext.get().partitionId() << 32, [], 0
+
+        def row() -> pa.RecordBatch:
+            doc_ids, held, ids = zip(*waiting, strict=True)
+            return _record([(chunk, doc_ids, held, pack(np.array([len(i) for i in ids])), pack(np.concatenate(ids)))], _ENCODED)
+
+        for batch in batches:
+            for doc_id, text, held in zip(*(batch[c] for c in ("doc_id", "text", "held_out")), strict=True):
+                text = text.as_py() or ""
+                waiting.append((doc_id.as_py(), held.as_py(), np.array([*encoder.encode_ordinary(text), end], np.int32)))
+                size += len(text)
+                if size >= SEND_BYTES:
+                    yield row()
+                    chunk, waiting, size = chunk + 1, [], 0
+        if waiting:
+            yield row()
 
-    @classmethod
-    def count(cls, before: np.ndarray, ids: np.ndarray, rare: np.ndarray) -> RareSubwords:
-        """``rare`` marks the rarer ids; ``before`` holds the id before each of ``ids``."""
-        here = rare[ids]
-        before, ids = before[here].astype(np.int64), ids[here]
-        pairs, times = np.unique(before * len(rare) + ids, return_counts=True)
-        share = (np.bincount(ids, minlength=len(rare)) + SMOOTHING) * rare
-        return cls(share / max(share.sum(), SMOOTHING), pairs, times, np.bincount(before, minlength=len(rare)))
-
-    def after(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The share of each rarer id after the subword before it."""
-        seen = np.zeros(len(ids))
-        if len(self.pairs):
-            wanted = before * len(self.share) + ids
-            place = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-            seen = np.where(self.pairs[place] == wanted, self.times[place], 0)
-        return (seen + SHARE_WEIGHT * self.share[ids]) / (self.followed[before] + SHARE_WEIGHT)
+    return texts.select("doc_id", "text", "held_out").mapInArrow(run, _ENCODED)
+
+
+def _training_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of each chunk's training documents, and where each text begins."""
+    for batch in batches:
+        for held, sizes, ids in zip(*(batch[c] for c in ("held", "sizes", "ids")), strict=True):
+            chosen, sizes = ~np.array(held.as_py(), bool), unpack(sizes.as_py()).astype(np.int64)
+            yield unpack(ids.as_py()).astype(np.int64)[np.repeat(chosen, sizes)], np.append(0, np.cumsum(sizes[chosen]))
+
+
+def _count(encoded: DataFrame, size: int, places: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """How often ``places`` gives each number below ``size`` for the training documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for ids, bounds in _training_texts(batches):
+            total += np.bincount(places(ids, bounds), minlength=size)
+        here = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(here), pa.array(total[here])], ["place", "times"])
+
+    found = encoded.mapInArrow(run, "place long, times long").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
+    out = np.zeros(size, np.int64)
+    out[found["place"].to_numpy()] = found["times"].to_numpy()
+    return out
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The attention model, the input and output symbol of each subword id, and shares of the rarer ones."""
+    """The attention model and the input and output symbol of each subword id.
+
+    ``share`` holds each rarer subword's share of all of them, ``followed`` how many came after each subword.
+    """
 
     attention: AttentionModel
     inputs: np.ndarray
     outputs: np.ndarray
-    rare: RareSubwords
+    share: np.ndarray
+    followed: np.ndarray
 
 
-def fit_text_model(training: DataFrame, tokens: list[tuple[bytes, int]], sample_documents: int = 2000) -> TextModel:
-    """Fit on about ``sample_documents`` texts, chosen by a hash of the id.
+def fit_text_model(encoded: DataFrame, training: DataFrame, tokens: list[tuple[bytes, int]], end: int) -> TextModel:
+    """Fit on all training documents; ``encoded`` has their ids and ``training`` their texts.
 
     Symbol 0 is the end of a text; the last symbol stands for all rarer ids.
     """
-    share = min(1.0, sample_documents / max(1, training.count()))
-    chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
-    texts = [r["text"] or "" for r in chosen.select("text").toLocalIterator()] or [""]
-    end = max(rank for _, rank in tokens) + 1
-    ids, bounds = _sequences(_encoder(tokens), texts, end)
-    counts = np.bincount(ids, minlength=end + 1)
-    counts[end] = 0
+    counts = _count(encoded, end + 1, lambda ids, bounds: ids)
+    documents, counts[end] = counts[end], 0
     frequent = np.argsort(-counts, kind="stable")
 
     def symbols(number: int) -> np.ndarray:
@@ -117,9 +138,41 @@ def fit_text_model(training: DataFrame, tokens: list[tuple[bytes, int]], sample_
         return of_id
 
     inputs, outputs = symbols(INPUTS), symbols(OUTPUTS)
-    before = _before(ids, bounds, end)
-    attention = fit_attention(inputs[before], outputs[ids], bounds, (INPUTS, OUTPUTS))
-    return TextModel(attention, inputs, outputs, RareSubwords.count(before, ids, outputs == OUTPUTS - 1))
+    rare = outputs == OUTPUTS - 1
+
+    def followers(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        before = _before(ids, bounds, end)
+        return np.concatenate([inputs[before] * OUTPUTS + outputs[ids], INPUTS * OUTPUTS + before[rare[ids]]])
+
+    pairs, followed = np.split(_count(encoded, INPUTS * OUTPUTS + end + 1, followers), [INPUTS * OUTPUTS])
+    share = (counts + SMOOTHING) * rare
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < math.ceil(FIRST_DOCUMENTS / max(1, documents) * 1_000_000)
+    texts = [r["text"] or "" for r in training.where(chosen).select("text").toLocalIterator()] or [""]
+    ids, bounds = _sequences(_encoder(tokens), texts, end)
+    first = untrained(pairs.reshape(INPUTS, OUTPUTS))
+    first = train(first, inputs[_before(ids, bounds, end)], outputs[ids], bounds, least_steps=300, fastest=0.01)
+    model = TextModel(first, inputs, outputs, share / max(share.sum(), SMOOTHING), followed)
+    return replace(model, attention=_trained_by_all(encoded, model))
+
+
+def _trained_by_all(encoded: DataFrame, model: TextModel) -> AttentionModel:
+    """The mean of the weights that each chunk of documents reaches from those of ``model``, by its length."""
+    weights, end = model.attention.p, len(model.outputs) - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, bounds in _training_texts(batches):
+            if len(ids):
+                own = train(model.attention, model.inputs[_before(ids, bounds, end)], model.outputs[ids], bounds).p
+                values = np.concatenate([own[name].ravel() for name in TRAINED]).astype(np.float64)
+                columns = [np.arange(len(values)), values * len(ids), np.full(len(values), len(ids))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "value", "length"])
+
+    trained = encoded.mapInArrow(run, "place long, value double, length long")
+    mean = trained.groupBy("place").agg((F.sum("value") / F.sum("length")).alias("value")).toArrow().sort_by("place")
+    if not mean.num_rows:
+        return model.attention
+    parts = np.split(mean["value"].to_numpy().astype(np.float32), np.cumsum([weights[name].size for name in TRAINED])[:-1])
+    return AttentionModel(weights | {name: part.reshape(weights[name].shape) for name, part in zip(TRAINED, parts, strict=True)})
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
@@ -162,73 +215,91 @@ def _chunk_rows(chunk: int, parts: list[tuple], buckets: int, symbols: int) -> p
     ids, held, scores, counts, *keyed = zip(*parts, strict=True)
     first = np.cumsum([0, *map(len, counts)])
     held, rows = np.concatenate(held), []
-    for kind, keys, docs in ((_WORDS, *keyed[:2]), (_PIECES, *keyed[2:])):
+    words, of_word, pieces, of_piece = keyed
+    contexts = [p // np.uint64(symbols) for p in pieces]
+    for kind, keys, docs in ((_WORDS, words, of_word), (_PIECES, pieces, of_piece), (_CONTEXTS, contexts, of_piece)):
         keys, docs = np.concatenate(keys), np.concatenate([d + start for d, start in zip(docs, first, strict=False)])
-        # A subword stays with all others that followed the same two.
-        spread = keys if kind == _WORDS else mix(keys // np.uint64(symbols))
+        # A subword and the one before it stay together, whatever came before both.
+        spread = keys if kind == _WORDS else mix(keys % np.uint64(symbols**2))
         bucket = (spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         rows += _pairs(kind, chunk, keys, docs, bucket.astype(np.int64), ~held)
     whole = [i for part in ids for i in part], held, np.concatenate(scores), np.concatenate(counts)
     return _record([*rows, (chunk, chunk % buckets, _WHOLE, *[None] * 5, *whole)], f"{_SENT}, {_DOCS}")
 
 
-def _score(documents: DataFrame, model: TextModel, tokens: list, buckets: int) -> DataFrame:
+def _texts(ids: np.ndarray, bounds: np.ndarray, tokens: list[tuple[bytes, int]], end: int) -> pa.Array:
+    """The texts that the ids stand for."""
+    parts = [b""] * (end + 1)
+    for part, rank in tokens:
+        parts[rank] = part
+    sizes = np.array([len(part) for part in parts])
+    data = np.frombuffer(b"".join(parts), np.uint8)[ranges((np.cumsum(sizes) - sizes)[ids], sizes[ids])]
+    offsets = np.append(0, np.cumsum(sizes[ids]))[bounds]
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _score(encoded: DataFrame, model: TextModel, tokens: list, buckets: int) -> DataFrame:
     """One pass over the texts: model scores per document, and what the buckets are to count."""
+    end, symbols = len(model.outputs) - 1, len(model.outputs)
+
+    def parts(doc_ids: list, held: np.ndarray, bounds: np.ndarray, all_ids: np.ndarray) -> Iterator[tuple]:
+        for row, words in split_words(_texts(all_ids, bounds, tokens, end), lower=True):
+            own = slice(row, row + words.texts)
+            starts = bounds[row : row + words.texts + 1]
+            ids, starts = all_ids[starts[0] : starts[-1]], starts - starts[0]
+            before, output = _before(ids, starts, end), model.outputs[ids]
+            text = np.repeat(np.arange(words.texts), np.diff(starts))
+            logs = model.attention.log_probabilities(model.inputs[before], output, starts)
+            scores = np.bincount(text, logs, minlength=words.texts) / math.log(10)
+            rare = np.flatnonzero(output == OUTPUTS - 1)
+            pieces = np.zeros(len(rare), np.uint64)
+            for part in (_before(before, starts, end), before, ids):
+                pieces = pieces * np.uint64(symbols) + part[rare].astype(np.uint64)
+            keys = np.concatenate([words.hashes(), np.zeros(words.texts, np.uint64)])  # key 0: the end of a text
+            of_key = np.concatenate([words.text_of_word(), np.arange(words.texts)])
+            yield doc_ids[own], held[own], scores, np.diff(words.first) + 1, keys, of_key, pieces, text[rare]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, chunk = _encoder(tokens), TaskContext.get().partitionId() << 32
-        symbols, waiting, size = len(model.outputs), [], 0
         for batch in batches:
-            held = batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-            for row, words in split_words(batch["text"], lower=True):
-                texts = [t or "" for t in batch["text"].slice(row, words.texts).to_pylist()]
-                ids, bounds = _sequences(encoder, texts, symbols - 1)
-                before, output = _before(ids, bounds, symbols - 1), model.outputs[ids]
-                text = np.repeat(np.arange(words.texts), np.diff(bounds))
-                logs = model.attention.log_probabilities(model.inputs[before], output, bounds)
-                scores = np.bincount(text, logs, minlength=words.texts) / math.log(10)
-                rare = np.flatnonzero(output == OUTPUTS - 1)
-                pieces = np.zeros(len(rare), np.uint64)
-                for part in (_before(before, bounds, symbols - 1), before, ids):
-                    pieces = pieces * np.uint64(symbols) + part[rare].astype(np.uint64)
-                keys = np.concatenate([words.hashes(), np.zeros(words.texts, np.uint64)])  # key 0: the end of a text
-                of_key = np.concatenate([words.text_of_word(), np.arange(words.texts)])
-                doc_ids = batch["doc_id"].slice(row, words.texts).to_pylist()
-                counts = np.diff(words.first) + 1
-                waiting.append((doc_ids, held[row : row + words.texts], scores, counts, keys, of_key, pieces, text[rare]))
-                size += sum(map(len, texts))
-                if size >= SEND_BYTES:
-                    yield _chunk_rows(chunk, waiting, buckets, symbols)
-                    chunk, waiting, size = chunk + 1, [], 0
-        if waiting:
-            yield _chunk_rows(chunk, waiting, buckets, symbols)
+            for row in range(batch.num_rows):
+                chunk, doc_ids, held, sizes, ids = (column[row].as_py() for column in batch.columns)
+                bounds = np.append(0, np.cumsum(unpack(sizes).astype(np.int64)))
+                own = list(parts(doc_ids, np.array(held, bool), bounds, unpack(ids).astype(np.int64)))
+                yield _chunk_rows(chunk, own, buckets, symbols)
+
+    return encoded.mapInArrow(run, f"{_SENT}, {_DOCS}")
 
-    return documents.select("doc_id", "text", "held_out").mapInArrow(run, f"{_SENT}, {_DOCS}")
 
+def _piece_logs(keys: np.ndarray, count: np.ndarray, model: TextModel) -> np.ndarray:
+    """log10 of how much speaks for each rarer subword after the two before it; ``keys`` hold all three.
 
-def _piece_logs(keys: np.ndarray, count: np.ndarray, rare: RareSubwords) -> np.ndarray:
-    """log10 of each rarer subword's share after the two subwords before it; ``keys`` ascend and hold all three."""
-    keys, symbols = keys.astype(np.int64), len(rare.share)
-    context, ids = keys // symbols, keys % symbols
-    _, place = np.unique(context, return_inverse=True)
-    followed = np.bincount(place, count)[place]
-    return np.log10((count + PAIR_WEIGHT * rare.after(context % symbols, ids)) / (followed + PAIR_WEIGHT))
+    Less the log10 of what speaks for any of them after these two, it is the subword's share.
+    """
+    symbols = len(model.share)
+    pair = keys.astype(np.int64) % symbols**2
+    before, ids = pair // symbols, pair % symbols
+    _, place = np.unique(pair, return_inverse=True)
+    after = np.bincount(place, count)[place] + SHARE_WEIGHT * model.share[ids]
+    return np.log10(count + PAIR_WEIGHT * after / (model.followed[before] + SHARE_WEIGHT))
 
 
-def _counter(rare: RareSubwords) -> Callable[[pa.Table], pa.Table]:
+def _counter(model: TextModel) -> Callable[[pa.Table], pa.Table]:
     """Totals the keys of one bucket; gives each chunk the sums of its documents' log10 counts and shares."""
 
     def run(table: pa.Table) -> pa.Table:
         out = []
         rows = table.to_pylist()
-        for kind in (_WORDS, _PIECES):
+        for kind in (_WORDS, _PIECES, _CONTEXTS):
             own = [r for r in rows if r["kind"] == kind]
             if not own:
                 continue
             keys = [_unpack_keys(r["keys"]) for r in own]
             distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
             count = np.bincount(place, np.concatenate([unpack(r["trained"]) for r in own]), minlength=len(distinct))
-            logs = np.log10(count + SMOOTHING) if kind == _WORDS else _piece_logs(distinct, count, rare)
+            if kind == _PIECES:
+                logs = _piece_logs(distinct, count, model)
+            else:
+                logs = np.log10(count + SMOOTHING) if kind == _WORDS else -np.log10(count + PAIR_WEIGHT)
             tokens, kinds, at = int(count.sum()), int((count > 0).sum()), 0
             for r, k in zip(own, keys, strict=True):
                 of_pair = np.repeat(place[at : at + len(k)], unpack(r["pairs"]))
@@ -261,9 +332,11 @@ def score_texts(documents: DataFrame, folds: int = 10, ranks: str | None = None)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("held_out", held_out(folds=folds))
-    model = fit_text_model(texts.where(~F.col("held_out")), tokens)
-    sent = _score(texts, model, tokens, buckets).repartition(buckets, "bucket")
-    counted = materialize(sent.groupBy("bucket").applyInArrow(_counter(model.rare), _BACK))
+    end = max(rank for _, rank in tokens) + 1
+    encoded = materialize(_encode(texts, tokens, end))
+    model = fit_text_model(encoded, texts.where(~F.col("held_out")), tokens, end)
+    sent = _score(encoded, model, tokens, buckets).repartition(buckets, "bucket")
+    counted = materialize(sent.groupBy("bucket").applyInArrow(_counter(model), _BACK))
     totals = counted.where(F.col("kind") == _WORDS).agg(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds")).first()
     train_tokens = int(totals["tokens"] or 0)
     word_total = math.log10(train_tokens + SMOOTHING * (int(totals["kinds"] or 0) + 1))
@@ -273,7 +346,7 @@ def score_texts(documents: DataFrame, folds: int = 10, ranks: str | None = None)
         rows = table.to_pylist()
         whole = next(r for r in rows if r["kind"] == _WHOLE)
         count = len(whole["doc_ids"])
-        sums, known = np.zeros((3, count)), np.zeros(count, np.int64)
+        sums, known = np.zeros((4, count)), np.zeros(count, np.int64)
         for r in rows:
             if r["kind"] != _WHOLE:
                 docs = unpack(r["docs"])
@@ -282,7 +355,7 @@ def score_texts(documents: DataFrame, folds: int = 10, ranks: str | None = None)
                     known[docs] += unpack(r["known"]).astype(np.int64)
         words = np.array(whole["words"])
         base = sums[_WORDS] - words * word_total
-        score = np.array(whole["scores"]) + sums[_PIECES]
+        score = np.array(whole["scores"]) + sums[_PIECES] + sums[_CONTEXTS]
         columns = [whole["doc_ids"], whole["held"], words, known, np.full(count, train_tokens), base, score]
         return pa.Table.from_batches([_record(list(zip(*columns, strict=True)), result)])
 
