@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from valuator.operators import training as tr
 from valuator.operators.large_forest import LargeForestModel, LargeForestRegressor
-from valuator.plans import exploration, registry, training
+from valuator.plans import exploration, models, registry, scoring, training
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +71,31 @@ def test_cross_validation_of_large_forests(spark, sf0001, in_parts):
     assert all(r["r2"] >= 0.55 for r in found)
     saved = registry.latest_model(spark, exploration.sales(spark, sf0001))
     assert isinstance(saved.stages[-1].bestModel, LargeForestModel)
+
+
+def test_a_large_forest_is_saved_and_reported_by_tree(spark, sf0001, in_parts):
+    trees = training.forest_fit(spark, sf0001).collect()
+    assert [r["tree"] for r in trees] == list(range(40)) and all(r["depth"] <= 25 and r["nodes"] % 2 == 1 for r in trees)
+
+
+def test_ranks_are_refitted_in_each_fold_of_large_forests(spark, sf0001, in_parts):
+    found = training.cross_validate_with_rank(spark, sf0001).collect()
+    assert len(found) == 6 and all(r["r2"] >= 0.55 for r in found)
+
+
+def test_importance_of_inputs_in_a_large_forest(spark, sf0001, in_parts):
+    model = tr.fit_price_pipeline(tr.labelled_training_rows(exploration.sales(spark, sf0001)), tr.configured(spark, num_trees=10))
+    assert isinstance(model.stages[-1], LargeForestModel)
+    assert sum(share for _, share in models.input_importance(model)) == pytest.approx(1)
+
+
+def test_requests_are_scored_by_a_saved_large_forest(spark, sf0001, in_parts):
+    spark.conf.set(registry.MODEL_PATH_CONF, registry.work_root(spark) + "/large-model")
+    try:
+        sales = exploration.sales(spark, sf0001)
+        model = tr.fit_price_pipeline(tr.labelled_training_rows(sales), tr.configured(spark, num_trees=10))
+        model.write().save(spark.conf.get(registry.MODEL_PATH_CONF))
+        scored = scoring.score_request_batch(spark, sf0001)
+        assert scored.count() > 0 and scored.where("prediction is null or prediction <= 0").count() == 0
+    finally:
+        spark.conf.unset(registry.MODEL_PATH_CONF)
