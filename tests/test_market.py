@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from valuator.operators import market, running
+from valuator.operators import market, neighbours, running
 
 SHARES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -103,3 +103,29 @@ def test_the_first_circle_shrinks_as_the_map_fills_up(spark):
             near = sorted((metres(places[i], p), j) for j, p in enumerate(places) if j != i)
             want = [pair for pair in near if pair[0] <= 60_000][:15]
             assert sorted((r["distance_m"], r["house_id"]) for r in found if r["request_id"] == i) == want
+
+
+def test_remote_places_open_few_squares_of_a_town(spark):
+    rng = random.Random(6)
+    places = [(47.5 + rng.uniform(-0.04, 0.04), -122.3 + rng.uniform(-0.04, 0.04)) for _ in range(4000)]
+    places += [(47.0, 179.9999), (47.0, -179.9999), (89.9999, 10.0), (-90.0, 0.0)]
+    remote = [places[0], (0.5, -122.3), (47.5, 12.0), (46.9, -122.0), (47.0, 180.0), (90.0, -170.0), (-90.0, 180.0)]
+    houses = [(i, *p, float(i), 1.0) for i, p in enumerate(places)]
+    houses = spark.createDataFrame(houses, "house_id long, lat double, long double, sqft_living double, sqft_lot double")
+    asked = spark.createDataFrame([(i, 0, 0, *p) for i, p in enumerate(remote)], "request_id long, seq int, id long, lat double, long double")
+
+    def metres(a: tuple[float, float], b: tuple[float, float]) -> int:
+        h = math.sin(math.radians(a[0] - b[0]) / 2) ** 2
+        h += math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(math.radians(a[1] - b[1]) / 2) ** 2
+        return round(2 * 6371000 * math.asin(math.sqrt(min(h, 1.0))))
+
+    def pairs(found) -> list[list[tuple[int, int]]]:
+        rows = found.collect()
+        return [sorted((r["distance_m"], r["house_id"]) for r in rows if r["request_id"] == i) for i in range(len(remote))]
+
+    want = [sorted((metres(p, h), j) for j, h in enumerate(places) if j)[:15] for p in remote]
+    assert pairs(neighbours.nearest_by_squares(asked, houses, 15)) == want
+    assert pairs(neighbours.nearest_houses(asked, houses, 15)) == want
+    opened = neighbours.squares_in_reach(asked.where("request_id in (1, 2, 3)"), houses, 15)
+    assert opened.groupBy("request_id").count().agg(F.max("count")).first()[0] < 1000
+    assert len(neighbours.nearest_houses(asked, houses.limit(9), 15).where("request_id = 1").collect()) == 8
